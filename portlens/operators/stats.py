@@ -26,48 +26,49 @@ def herfindahl(weight: Column | str) -> Column:
     return F.when(F.count(n) == F.count(F.lit(1)), index)
 
 
-def lower_median_from_counts(
-    counts: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    count_col: str = "count",
-    out_col: str = "median",
-) -> DataFrame:
-    """Exact lower median per group from a histogram of (group, value, count) rows.
+def lower_median_of_pairs(pairs: Column | str, value: str = "v", weight: str = "n") -> Column:
+    """Lower median of a histogram held in one array of (value, count) structs.
 
     The lower median of n values is the ceil(n/2)-th smallest, an observed value
-    (10, 20, 30, 40 gives 20). Working on a histogram keeps it exact and cheap at
-    any scale: the histogram has one row per distinct value of a group, so the
-    window below never holds more than a group's distinct values, however many
-    rows the group has. NULL values are ignored.
+    (10, 20, 30, 40 gives 20). The array is sorted by value and walked once,
+    carrying the running count; NULL values are ignored and an empty histogram
+    gives NULL. The array holds one entry per distinct value, so its size is
+    bounded by the value domain (ages, day counts), never by the row count.
     """
-    group_cols = list(group_cols)
-    h = counts.where(F.col(value_col).isNotNull())
-    by_group = Window.partitionBy(*group_cols)
-    running = by_group.orderBy(F.col(value_col).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = h.select(
-        *group_cols,
-        F.col(value_col),
-        F.sum(count_col).over(running).alias("_cum"),
-        F.sum(count_col).over(by_group).alias("_total"),
-    )
-    return (
-        ranked.where(F.col("_cum") >= F.ceil(F.col("_total") / F.lit(2)))
-        .groupBy(*group_cols)
-        .agg(F.min(value_col).alias(out_col))
+    arr = F.col(pairs) if isinstance(pairs, str) else pairs
+    ordered = F.array_sort(F.filter(arr, lambda p: p[value].isNotNull()))
+    total = F.aggregate(ordered, F.lit(0).cast("bigint"), lambda acc, p: acc + p[weight].cast("bigint"))
+    half = F.ceil(total / F.lit(2))
+    start = F.struct(
+        F.lit(0).cast("bigint").alias("cum"),
+        F.element_at(ordered, 1)[value].alias("med"),
+        F.lit(False).alias("found"),
     )
 
+    def step(acc: Column, p: Column) -> Column:
+        cum = acc["cum"] + p[weight].cast("bigint")
+        reached = ~acc["found"] & (cum >= half)
+        return F.struct(
+            cum.alias("cum"),
+            F.when(reached, p[value]).otherwise(acc["med"]).alias("med"),
+            (acc["found"] | reached).alias("found"),
+        )
+
+    return F.when(total > 0, F.aggregate(ordered, start, step)["med"])
+
 
 def lower_median(
     df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median"
 ) -> DataFrame:
-    """Exact lower median of ``value_col`` per group (see :func:`lower_median_from_counts`).
+    """Exact lower median of ``value_col`` per group, through a per-group histogram.
 
-    Meant for columns with a bounded number of distinct values per group (ages,
-    day counts); the first aggregation combines rows map-side before shuffling.
+    Rows are first counted per (group, value), combined map-side before the
+    shuffle, so a group holding a third of all rows costs no more than its
+    number of distinct values; each group's histogram is then walked once.
     """
     hist = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    return lower_median_from_counts(hist, group_cols, value_col, "_n", out_col)
+    pairs = F.collect_list(F.struct(F.col(value_col).alias("v"), F.col("_n").alias("n")))
+    return hist.groupBy(*group_cols).agg(lower_median_of_pairs(pairs).alias(out_col))
 
 
 def approx_median(value: Column | str, accuracy: int = 10000) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from portlens.functions.columns import sas_date
 from portlens.operators.cleaning import is_business
-from portlens.operators.stats import lower_median
+from portlens.operators.stats import lower_median_of_pairs
 from portlens.sources.tables import read_arrivals
 
 RECORD_KEY = ("source_file", "cicid")
@@ -59,13 +59,12 @@ def port_stays(arrivals: DataFrame) -> DataFrame:
     stays = records.where(
         F.col("i94port").isNotNull() & F.col("depdate").isNotNull() & (F.col("depdate") >= F.col("arrdate"))
     ).select(F.col("i94port").alias("port"), (F.col("depdate") - F.col("arrdate")).try_cast("int").alias("stay"))
-    summary = stays.groupBy("port").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_stays"),
-        F.avg("stay").alias("mean_stay"),
-    )
-    median = lower_median(stays, ["port"], "stay", "median_stay")
-    return summary.join(median, "port").select(
-        "port", "n_stays", F.col("median_stay").cast("int").alias("median_stay"), "mean_stay"
+    hist = stays.groupBy("port", "stay").agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.collect_list(F.struct(F.col("stay").alias("v"), F.col("n").alias("n")))
+    return hist.groupBy("port").agg(
+        F.sum("n").cast("bigint").alias("n_stays"),
+        lower_median_of_pairs(pairs).cast("int").alias("median_stay"),
+        (F.sum(F.col("stay") * F.col("n")) / F.sum(F.when(F.col("stay").isNotNull(), F.col("n")))).alias("mean_stay"),
     )
 
 

@@ -1,11 +1,10 @@
 """Port and city profiles: volumes, concentration indices and median ages.
 
-Port profiles are computed from one histogram of travellers by
-(port[, year[, month]], origin, age). The histogram is aggregated map-side
-before it is shuffled, so a port holding a large share of all rows is spread
-over many tasks by origin and age; both the origin index and the exact lower
-median are then read off that small histogram, and the shuffle that builds it
-is shared by both branches.
+Port profiles read the travellers once: one aggregation with two grouping
+sets counts travellers per (port[, year[, month]], origin) and per (..., age).
+It is combined map-side before the shuffle, so a port holding a large share of
+all rows is spread over many tasks by origin and age; the origin index and the
+exact lower median are then read off those small counts.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portlens.operators.stats import approx_median, herfindahl, lower_median_from_counts
+from portlens.operators.stats import approx_median, herfindahl, lower_median_of_pairs
 from portlens.plans import inputs
 from portlens.plans.sql import (
     CITIES_CTE,
@@ -39,30 +38,28 @@ def origin_concentration(origin_counts: DataFrame, keys: Sequence[str] = ("port"
 
 
 def profile_ports(travellers: DataFrame, keys: Sequence[str] = ("port",)) -> DataFrame:
-    """Per group of ``keys`` (non-NULL port): travellers, origin index, exact lower median age."""
+    """Per group of ``keys`` (non-NULL port): travellers, origin index, exact lower median age.
+
+    One scan and one pass of grouping sets count the travellers per (keys,
+    origin) and per (keys, age); a second aggregation per group reads the
+    volume and the origin index off the origin counts and the lower median off
+    the age histogram.
+    """
     keys = list(keys)
-    base = (
+    counts = (
         travellers.where(F.col("port").isNotNull())
-        .groupBy(*keys, "origin", "age")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    by_origin = (
-        base.groupBy(*keys, "origin")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").cast("bigint").alias("total_immigrants"),
-            herfindahl("n").alias("origins_diversity"),
-        )
+        .groupingSets([[*keys, "origin"], [*keys, "age"]], *keys, "origin", "age")
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping("age").alias("_origin_row"))
     )
-    ages = base.groupBy(*keys, "age").agg(F.sum("n").alias("n"))
-    median = lower_median_from_counts(ages, keys, "age", "n", "immigrants_median_age")
-    return by_origin.join(median, keys, "inner").select(
-        *keys,
-        "total_immigrants",
-        "origins_diversity",
-        F.col("immigrants_median_age").cast("int").alias("immigrants_median_age"),
+    origin_row = F.col("_origin_row") == 1
+    n = F.when(origin_row, F.col("n").cast("double"))
+    ages = F.collect_list(F.when(~origin_row, F.struct(F.col("age").alias("v"), F.col("n").alias("n"))))
+    per_group = counts.groupBy(*keys).agg(
+        F.sum(F.when(origin_row, F.col("n"))).cast("bigint").alias("total_immigrants"),
+        F.try_divide(F.sum(n * n), F.pow(F.sum(n), 2)).alias("origins_diversity"),
+        lower_median_of_pairs(ages).cast("int").alias("immigrants_median_age"),
     )
+    return per_group.select(*keys, "total_immigrants", "origins_diversity", "immigrants_median_age")
 
 
 def approx_median_age(travellers: DataFrame, keys: Sequence[str] = ("port",)) -> DataFrame:
