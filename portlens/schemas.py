@@ -87,6 +87,17 @@ ARRIVAL_INPUT_TYPES: dict[str, str] = {
     "source_file": "string",
 }
 
+# Variables of a monthly arrival file, in file order, with the type they decode to.
+ARRIVAL_FILE_VARIABLES: tuple[tuple[str, str], ...] = (
+    ("cicid", "double"), ("i94yr", "double"), ("i94mon", "double"), ("i94cit", "double"),
+    ("i94res", "double"), ("i94port", "string"), ("arrdate", "double"), ("i94mode", "double"),
+    ("i94addr", "string"), ("depdate", "double"), ("i94bir", "double"), ("i94visa", "double"),
+    ("count", "double"), ("dtadfile", "string"), ("visapost", "string"), ("occup", "string"),
+    ("entdepa", "string"), ("entdepd", "string"), ("entdepu", "string"), ("matflag", "string"),
+    ("biryear", "double"), ("dtaddto", "string"), ("gender", "string"), ("insnum", "string"),
+    ("airline", "string"), ("admnum", "double"), ("fltno", "string"), ("visatype", "string"),
+)
+
 # Raw arrival columns kept by the monthly ingest, in output order.
 MONTHLY_INGEST_COLUMNS: tuple[str, ...] = (
     "cicid", "i94yr", "i94mon", "i94port", "i94cit", "i94res", "i94bir",
