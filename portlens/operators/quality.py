@@ -105,19 +105,19 @@ def cardinality_difference(
     checks: Sequence[tuple[str, DataFrame, str, DataFrame, str]],
 ) -> DataFrame:
     """Signed difference of two distinct counts (NULL counted as a value) per named check."""
-    rows = []
+    sides = []
     for name, left, left_col, right, right_col in checks:
-        n_left = distinct_values(left, "", left_col).select(F.col("n_distinct").alias("n_left"))
-        n_right = distinct_values(right, "", right_col).select(F.col("n_distinct").alias("n_right"))
-        rows.append(
-            n_left.crossJoin(n_right).select(
-                F.lit(name).alias("check"),
-                "n_left",
-                "n_right",
-                (F.col("n_left") - F.col("n_right")).alias("difference"),
+        for side, df, col in (("left", left, left_col), ("right", right, right_col)):
+            sides.append(
+                distinct_values(df, name, col).select(
+                    F.col("table_name").alias("check"), F.lit(side).alias("side"), "n_distinct"
+                )
             )
-        )
-    return _union_all(rows)
+    counts = _union_all(sides).groupBy("check").agg(
+        F.max(F.when(F.col("side") == "left", F.col("n_distinct"))).alias("n_left"),
+        F.max(F.when(F.col("side") == "right", F.col("n_distinct"))).alias("n_right"),
+    )
+    return counts.select("check", "n_left", "n_right", (F.col("n_left") - F.col("n_right")).alias("difference"))
 
 
 def _key_list(key: str | Sequence[str]) -> list[str]:
