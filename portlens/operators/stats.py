@@ -104,9 +104,10 @@ def correlation_matrix(
     The result has ``len(features)**2`` rows.
     """
     features = list(features)
-    rows = df.select(*[F.col(c).cast("double").alias(c) for c in features])
+    complete = F.lit(True)
     for c in features:
-        rows = rows.where(F.col(c).isNotNull())
+        complete = complete & F.col(c).isNotNull()
+    rows = df.where(complete).select(*[F.col(c).cast("double").alias(c) for c in features])
     aggs = []
     for i, a in enumerate(features):
         aggs.append(F.var_pop(a).alias(f"_v{i}"))

@@ -127,12 +127,17 @@ def repeated_records(arrivals: DataFrame) -> DataFrame:
 
 
 def distinct_records(arrivals: DataFrame) -> DataFrame:
-    """Each (source_file, cicid) record once, with all its columns.
+    """Each (source_file, cicid) record once, with all its columns, in the input's column order.
 
-    Copies of a record are exact, so keeping any one is exact; the shuffle is
-    on the record key, which no single value dominates.
+    Copies of a record are exact, so keeping any one is exact; the smallest
+    copy is kept, which makes the choice deterministic even if they were not.
+    The shuffle is on the record key, which no single value dominates, and
+    copies meeting in one task are combined before it.
     """
-    return arrivals.dropDuplicates(["source_file", "cicid"])
+    key = ["source_file", "cicid"]
+    rest = [c for c in arrivals.columns if c not in key]
+    first = arrivals.groupBy(*key).agg(F.min(F.struct(*rest)).alias("_r"))
+    return first.select(*[F.col(c) if c in key else F.col(f"_r.{c}").alias(c) for c in arrivals.columns])
 
 
 def repeated_city_rows_of(sheet: DataFrame) -> DataFrame:

@@ -20,8 +20,14 @@ RECORD_KEY = ("source_file", "cicid")
 
 
 def unique_records(arrivals: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per (source_file, cicid) record, with ``columns`` besides the key."""
-    return arrivals.select(*RECORD_KEY, *columns).dropDuplicates(list(RECORD_KEY))
+    """One row per (source_file, cicid) record, with ``columns`` besides the key.
+
+    The kept values are the smallest ``columns`` tuple of the key's rows (all
+    equal for exact copies), chosen by one hash aggregation that is combined
+    map-side before the shuffle.
+    """
+    first = arrivals.groupBy(*RECORD_KEY).agg(F.min(F.struct(*columns)).alias("_r"))
+    return first.select(*RECORD_KEY, *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
 def port_day_movements(arrivals: DataFrame) -> DataFrame:
