@@ -72,6 +72,13 @@ def pack_features(analysis: DataFrame) -> DataFrame:
     )
 
 
+def feature_vectors(packed: DataFrame, column: str = "features") -> DataFrame:
+    """Replace the packed feature array by an ML vector, for ``pyspark.ml`` statistics and models."""
+    from pyspark.ml.functions import array_to_vector
+
+    return packed.withColumn(column, array_to_vector(F.col(column)))
+
+
 def analysis_frame(spark: SparkSession, folder: str, per_city: bool = False) -> DataFrame:
     """The analysis table from the delivered tables; ``per_city`` counts each city once."""
     cities = profile_cities(inputs.cities(spark, folder))

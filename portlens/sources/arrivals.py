@@ -9,6 +9,7 @@ in a ``source_file`` column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +58,38 @@ def monthly_file_paths(folder: str, year: int) -> list[str]:
 
 
 def read_monthly_files(
-    spark: SparkSession, folder: str, year: int, fmt: str = "sas7bdat", **options: str
+    spark: SparkSession, folder: str, year: int, fmt: str = "parquet", **options: str
 ) -> DataFrame:
     """Read the year's twelve delivery files under ``folder`` as one table.
 
     One multi-path scan; a missing month fails the read. ``fmt`` names any
-    registered Spark source (``sas7bdat`` is :mod:`portlens.sources.sas`).
+    Spark file source (SAS files go through :func:`portlens.sources.sas.decode_sas_files`).
     The file name is kept in ``source_file``.
     """
     df = spark.read.format(fmt).options(**options).load(monthly_file_paths(folder, year))
     if "source_file" not in df.columns:
         df = df.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
     return df
+
+
+def read_monthly_projected(
+    spark: SparkSession,
+    folder: str,
+    year: int,
+    columns: Sequence[str] = MONTHLY_INGEST_COLUMNS,
+    fmt: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """Read the year's twelve files one by one, keep ``columns`` of each, and stack them by name.
+
+    For deliveries whose files differ in their other columns: each month is
+    projected first, so only the wanted columns must agree. A missing month, or
+    a month lacking a wanted column, fails the read.
+    """
+    months = []
+    for path in monthly_file_paths(folder, year):
+        df = spark.read.format(fmt).options(**options).load(path)
+        if "source_file" not in df.columns:
+            df = df.withColumn("source_file", F.lit(path.rsplit("/", 1)[-1]))
+        months.append(df.select(*columns))
+    return reduce(DataFrame.unionByName, months)
