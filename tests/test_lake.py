@@ -21,7 +21,9 @@ def _bag(df):
 
 @pytest.fixture(scope="module")
 def travellers(spark, data_root):
-    return clean_travellers(read_arrivals(spark, str(data_root / "sf0.001"))).cache()
+    cached = clean_travellers(read_arrivals(spark, str(data_root / "sf0.001"))).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_append_twice_doubles_and_rerun_does_not(spark, travellers, tmp_path):
