@@ -95,13 +95,16 @@ def correlation_matrix(
     x_name: str = "feature_x",
     y_name: str = "feature_y",
     value_name: str = "corr",
+    digits: int | None = None,
 ) -> DataFrame:
     """Pearson correlation of every ordered pair of ``features`` as long-form rows.
 
     Rows with a NULL in any feature are dropped first. One aggregation pass
     computes the population covariances and variances; a pair is NULL when it is
     undefined (fewer than two rows, or a constant column) and the diagonal is 1.0.
-    The result has ``len(features)**2`` rows.
+    The result has ``len(features)**2`` rows. ``digits`` rounds the reported
+    values: the last bits of a distributed sum depend on how rows are spread
+    over tasks, so rounded values are the ones that repeat from run to run.
     """
     features = list(features)
     complete = F.lit(True)
@@ -119,7 +122,8 @@ def correlation_matrix(
         if i == j:
             return F.lit(1.0)
         lo, hi = min(i, j), max(i, j)
-        return F.try_divide(F.col(f"_c{lo}_{hi}"), F.sqrt(F.col(f"_v{lo}") * F.col(f"_v{hi}")))
+        value = F.try_divide(F.col(f"_c{lo}_{hi}"), F.sqrt(F.col(f"_v{lo}") * F.col(f"_v{hi}")))
+        return value if digits is None else F.round(value, digits)
 
     cells = [
         F.struct(

@@ -27,6 +27,9 @@ from portlens.schemas import FEATURES
 
 ANALYSIS_COLUMNS = ("port", "city", "state", *FEATURES)
 
+# Correlations are reported to six decimals (see operators.stats.correlation_matrix).
+REPORT_DIGITS = 6
+
 
 def link_profiles(airports: DataFrame, city_profile: DataFrame, port_profile: DataFrame) -> DataFrame:
     """Analysis rows: airport x city-profile row (same state and city) x port profile (same code).
@@ -121,12 +124,12 @@ def analysis_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def diversity_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation matrix of the five profile features, 25 labelled rows."""
-    return correlation_matrix(analysis_frame(spark, folder), FEATURES)
+    return correlation_matrix(analysis_frame(spark, folder), FEATURES, digits=REPORT_DIGITS)
 
 
 def diversity_correlation_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation matrix with each city counted once instead of once per race row."""
-    return correlation_matrix(analysis_frame(spark, folder, per_city=True), FEATURES)
+    return correlation_matrix(analysis_frame(spark, folder, per_city=True), FEATURES, digits=REPORT_DIGITS)
 
 
 def analysis_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +167,7 @@ def _correlation_sql(per_city: bool) -> str:
             else:
                 value = (
                     f"CASE WHEN var_pop({x}) > 0 AND var_pop({y}) > 0 "
-                    f"THEN covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y})) END"
+                    f"THEN round(covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y})), {REPORT_DIGITS}) END"
                 )
             source = "" if i == j else " FROM f"
             cells.append(f"SELECT '{x}' AS feature_x, '{y}' AS feature_y, CAST({value} AS DOUBLE) AS corr{source}")

@@ -27,6 +27,10 @@ from portlens.plans.sql import AIRPORTS_CTE, CITIES_CTE, TRAVELLERS_CTE, with_ct
 
 _MEDIAN_ACCURACY = 1_000_000
 
+# Mean log changes are reported to six decimals: their last bits depend on the
+# order in which a distributed average adds its rows.
+REPORT_DIGITS = 6
+
 
 def city_summary(cities: DataFrame) -> DataFrame:
     """One row per (city, state): race concentration, total population and median age."""
@@ -85,7 +89,15 @@ def difference_in_differences_of(travellers: DataFrame, airports: DataFrame, cit
         F.avg(F.when(F.col("diverse"), F.col("change"))).alias("diverse_change"),
         F.avg(F.when(~F.col("diverse"), F.col("change"))).alias("concentrated_change"),
     )
-    return by_group.withColumn("did_estimate", F.col("diverse_change") - F.col("concentrated_change"))
+    return by_group.select(
+        "year_before",
+        "year_after",
+        "n_diverse_ports",
+        "n_concentrated_ports",
+        F.round("diverse_change", REPORT_DIGITS).alias("diverse_change"),
+        F.round("concentrated_change", REPORT_DIGITS).alias("concentrated_change"),
+        F.round(F.col("diverse_change") - F.col("concentrated_change"), REPORT_DIGITS).alias("did_estimate"),
+    )
 
 
 def matched_comparison_of(travellers: DataFrame, airports: DataFrame, cities: DataFrame) -> DataFrame:
@@ -169,9 +181,9 @@ DIFFERENCE_IN_DIFFERENCES_SQL = _STUDY_CTES + """
 SELECT year_before, year_after,
        count(*) FILTER (WHERE diverse) AS n_diverse_ports,
        count(*) FILTER (WHERE NOT diverse) AS n_concentrated_ports,
-       avg(change) FILTER (WHERE diverse) AS diverse_change,
-       avg(change) FILTER (WHERE NOT diverse) AS concentrated_change,
-       avg(change) FILTER (WHERE diverse) - avg(change) FILTER (WHERE NOT diverse) AS did_estimate
+       round(avg(change) FILTER (WHERE diverse), 6) AS diverse_change,
+       round(avg(change) FILTER (WHERE NOT diverse), 6) AS concentrated_change,
+       round(avg(change) FILTER (WHERE diverse) - avg(change) FILTER (WHERE NOT diverse), 6) AS did_estimate
 FROM ch GROUP BY year_before, year_after
 """
 
