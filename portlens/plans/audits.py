@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlens.functions.columns import delivery_month, delivery_year, region_code, token_count
+from portlens.functions.columns import delivery_month, delivery_year, region_code, sas_date, token_count
 from portlens.operators.cleaning import (
     conform,
     has_invalid_origin,
@@ -165,6 +165,23 @@ def incomplete_city_rows_of(sheet: DataFrame) -> DataFrame:
     return incomplete_rows(picked, list(CITY_SHEET_COLUMNS.values()))
 
 
+def late_row_lags(arrivals: DataFrame) -> DataFrame:
+    """Late rows per delivery by whole weeks between arrival and addition to the file.
+
+    A row is late when its arrival (year, month) is not the month its file is
+    named for; the lag is counted from the arrival day to ``dtadfile``
+    (yyyymmdd), NULL when that date is missing or unreadable.
+    """
+    late = ~((F.col("i94yr") == delivery_year("source_file")) & (F.col("i94mon") == delivery_month("source_file")))
+    added = F.to_date(F.col("dtadfile"), "yyyyMMdd")
+    lag_days = F.datediff(added, sas_date("arrdate"))
+    return (
+        arrivals.where(F.coalesce(late, F.lit(True)))
+        .groupBy("source_file", F.floor(lag_days / 7).cast("int").alias("lag_weeks"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -238,6 +255,11 @@ def incomplete_airport_rows(spark: SparkSession, folder: str) -> DataFrame:
     return incomplete_airports(read_airport_sheet(spark, folder))
 
 
+def late_rows_by_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rows per delivery by weeks between arrival and addition to the file."""
+    return late_row_lags(read_arrivals(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _MONTHS_SQL = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
@@ -374,3 +396,18 @@ WITH expected(column_name, expected_type) AS (
 SELECT e.column_name, e.expected_type, f.found_type, coalesce(f.found_type = e.expected_type, false) AS ok
 FROM expected e LEFT JOIN found f ON e.column_name = f.column_name
 """
+
+LATE_ROWS_BY_DELIVERY_LAG_SQL = f"""
+WITH f AS (
+    SELECT *, 2000 + CAST(substr(source_file, 8, 2) AS INTEGER) AS file_year,
+           list_position({_MONTHS_SQL}, substr(source_file, 5, 3)) AS file_month
+    FROM arrivals
+)
+SELECT source_file,
+       CAST(floor(date_diff('day', DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER),
+                            CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE)) / 7) AS INTEGER) AS lag_weeks,
+       count(*) AS n_rows
+FROM f
+WHERE i94yr IS DISTINCT FROM file_year OR i94mon IS DISTINCT FROM file_month
+GROUP BY ALL
+"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portlens.functions.columns import month_token, normalised_text
+from portlens.functions.columns import month_token, normalised_text, to_int
+from portlens.operators.cleaning import kept_traveller
 from portlens.operators.stats import top_k, top_k_per_group
 from portlens.plans import inputs
 from portlens.plans.lake_jobs import yearly_travellers
@@ -18,11 +19,12 @@ from portlens.plans.profiles import count_origins
 from portlens.plans.sql import (
     AIRPORTS_CTE,
     CITIES_CTE,
+    DENY_LIST_SQL,
     TRAVELLERS_CTE,
     YEAR_2016_TRAVELLERS_CTE,
     with_ctes,
 )
-from portlens.sources.tables import read_arrivals
+from portlens.sources.tables import read_airport_sheet, read_arrivals
 
 # ---------------------------------------------------------------- pure plans
 
@@ -150,6 +152,32 @@ def near_misses(airports: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def residence_mismatch(arrivals: DataFrame) -> DataFrame:
+    """Per (port, origin) of cleaned travellers: how many reside in another country than their origin."""
+    kept = arrivals.where(kept_traveller() & F.col("i94port").isNotNull())
+    elsewhere = F.col("i94res").isNotNull() & (F.col("i94res") != F.col("i94cit"))
+    return (
+        kept.groupBy(F.col("i94port").alias("port"), to_int("i94cit").alias("origin"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_travellers"),
+            F.count_if(elsewhere).cast("bigint").alias("n_resident_elsewhere"),
+        )
+        .withColumn("share", F.col("n_resident_elsewhere") / F.col("n_travellers"))
+    )
+
+
+def ports_by_airport_type(travellers: DataFrame, airport_sheet: DataFrame) -> DataFrame:
+    """Per airport type: ports of entry served by a site of that type, and their business travellers."""
+    volumes = port_volumes(travellers)
+    typed = airport_sheet.where(F.col("iata_code").isNotNull()).select(
+        "type", F.col("iata_code").alias("port")
+    ).distinct()
+    return typed.join(volumes, "port", "inner").groupBy("type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_ports"),
+        F.sum("total_immigrants").cast("bigint").alias("n_travellers"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -218,6 +246,16 @@ def near_miss_city_matches(spark: SparkSession, folder: str) -> DataFrame:
     return near_misses(inputs.airports(spark, folder), inputs.cities(spark, folder))
 
 
+def origin_residence_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Business travellers per port and origin whose residence differs from their origin."""
+    return residence_mismatch(read_arrivals(spark, folder))
+
+
+def airport_type_of_ports(spark: SparkSession, folder: str) -> DataFrame:
+    """Ports of entry and their business travellers per type of the airport serving them."""
+    return ports_by_airport_type(inputs.travellers(spark, folder), read_airport_sheet(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 BUSIEST_PORTS_SQL = with_ctes(TRAVELLERS_CTE) + """
@@ -312,3 +350,20 @@ FROM miss JOIN cd
    = lower(regexp_replace(miss.municipality, '^\s+|\s+$', '', 'g'))
 GROUP BY miss.iata_code, miss.region, miss.municipality
 """
+
+ORIGIN_RESIDENCE_MISMATCH_SQL = f"""
+SELECT i94port AS port, CAST(trunc(i94cit) AS INTEGER) AS origin, count(*) AS n_travellers,
+       count(*) FILTER (WHERE i94res IS NOT NULL AND i94res <> i94cit) AS n_resident_elsewhere,
+       CAST(count(*) FILTER (WHERE i94res IS NOT NULL AND i94res <> i94cit) AS DOUBLE) / count(*) AS share
+FROM arrivals
+WHERE i94visa = 1 AND i94cit IS NOT NULL AND i94cit NOT IN ({DENY_LIST_SQL}) AND i94bir IS NOT NULL
+  AND i94port IS NOT NULL
+GROUP BY ALL
+"""
+
+AIRPORT_TYPE_OF_PORTS_SQL = with_ctes(TRAVELLERS_CTE) + """
+, v AS (SELECT port, count(*) AS n FROM t WHERE port IS NOT NULL GROUP BY port)
+, ty AS (SELECT DISTINCT type, iata_code AS port FROM airport_codes WHERE iata_code IS NOT NULL)
+SELECT type, count(*) AS n_ports, CAST(sum(n) AS BIGINT) AS n_travellers
+FROM ty JOIN v USING (port) GROUP BY type
+"""

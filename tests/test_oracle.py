@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck
-from portlens.plans import analysis, audits, checks, lake_jobs, movements, profiles, reports
+from portlens.plans import analysis, audits, checks, lake_jobs, movements, profiles, reports, studies
 
 CASES = [
     (profiles.origin_counts, profiles.ORIGIN_COUNTS_SQL),
@@ -32,6 +32,11 @@ CASES = [
     (reports.city_names_in_several_states, reports.CITY_NAMES_IN_SEVERAL_STATES_SQL),
     (reports.repeated_iata_codes, reports.REPEATED_IATA_CODES_SQL),
     (reports.near_miss_city_matches, reports.NEAR_MISS_CITY_MATCHES_SQL),
+    (reports.origin_residence_mismatch, reports.ORIGIN_RESIDENCE_MISMATCH_SQL),
+    (reports.airport_type_of_ports, reports.AIRPORT_TYPE_OF_PORTS_SQL),
+    (audits.late_rows_by_delivery_lag, audits.LATE_ROWS_BY_DELIVERY_LAG_SQL),
+    (studies.difference_in_differences, studies.DIFFERENCE_IN_DIFFERENCES_SQL),
+    (studies.matched_city_comparison, studies.MATCHED_CITY_COMPARISON_SQL),
     (audits.monthly_ingest, audits.MONTHLY_INGEST_SQL),
     (audits.arrival_schema_check, audits.ARRIVAL_SCHEMA_CHECK_SQL),
     (audits.delivery_audit, audits.DELIVERY_AUDIT_SQL),
