@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portlens.operators.stats import approx_median, herfindahl, lower_median_of_pairs
@@ -75,21 +75,15 @@ def race_concentration(cities: DataFrame) -> DataFrame:
 def profile_cities(cities: DataFrame) -> DataFrame:
     """One row per city row: its city's race index and the row's median age.
 
-    A window over (city, state) computes the index next to each row, so the
-    table is shuffled once and never joined back to itself.
+    The index is aggregated per (city, state), combined map-side, and joined
+    back to the rows on their city. That aggregate has one row per city, so
+    Spark can broadcast it at run time and leave the rows where they are; even
+    a city listed on a large share of all rows never lands in a single task.
     """
-    w = Window.partitionBy("city", "state")
-    n = F.col("count").cast("double")
-    index = F.when(
-        F.count(n).over(w) == F.count(F.lit(1)).over(w),
-        F.try_divide(F.sum(n * n).over(w), F.pow(F.sum(n).over(w), 2)),
-    )
-    return cities.select(
-        "city",
-        "state",
-        index.alias("race_diversity"),
-        F.col("median_age").alias("residents_median_age"),
-    )
+    index = race_concentration(cities)
+    return cities.select("city", "state", F.col("median_age").alias("residents_median_age")).join(
+        index, ["city", "state"], "inner"
+    ).select("city", "state", "race_diversity", "residents_median_age")
 
 
 # ---------------------------------------------------------------- jobs

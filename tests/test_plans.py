@@ -29,10 +29,9 @@ def test_no_python_in_core_plans(spark, data_root, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_flagship_reads_each_table_once_with_pushdown(spark, data_root):
+def test_flagship_reads_the_fact_table_once_with_pushdown(spark, data_root):
     plan = _plan(analysis.diversity_correlation(spark, str(data_root / "sf0.001")))
     assert plan.count("arrivals.parquet") == 1
-    assert plan.count("city_demographics.parquet") == 1
     assert plan.count("airport_codes.parquet") == 1
     scan = [line for line in plan.splitlines() if "arrivals.parquet" in line][0]
     assert "PushedFilters: [IsNotNull(i94visa), EqualTo(i94visa,1.0)" in scan
