@@ -68,17 +68,64 @@ def distinct_values(df: DataFrame, table_name: str, column: str) -> DataFrame:
 
 
 def duplicate_report(checks: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """:func:`distinct_values` for each (table name, table, column); never fails."""
-    return _union_all([distinct_values(df, name, col) for name, df, col in checks])
+    """Rows, distinct values and duplicates for each (table name, table, column); never fails.
 
+    Columns of the same table are profiled together in one scan.
+    """
+    by_table: dict[str, tuple[DataFrame, list[str]]] = {}
+    for name, df, col in checks:
+        by_table.setdefault(name, (df, []))[1].append(col)
+    return _union_all([
+        profile_columns(df, name, cols).drop("n_valid") for name, (df, cols) in by_table.items()
+    ])
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, non-NULL values, distinct values and duplicates."""
-    valid = completeness_report(tables).drop("data_type", "n_rows")
-    distinct = duplicate_report([(name, df, c) for name, df in tables.items() for c in df.columns])
-    return distinct.join(valid, ["table_name", "column_name"], "inner").select(
-        "table_name", "column_name", "n_rows", "n_valid", "n_distinct", "n_duplicates"
+
+def profile_columns(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows, non-NULL values, distinct values (NULL counted once) and duplicates of each column.
+
+    One scan and one aggregation with a grouping set per column: every row
+    contributes one (column, value) pair per column, counted map-side before
+    the shuffle, so the table is read once however many columns are profiled.
+    """
+    columns = list(columns or df.columns)
+    k = len(columns)
+    quoted = [F.col(f"`{c}`") for c in columns]
+    counts = df.groupingSets([[q] for q in quoted], *quoted).agg(
+        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")
+    )
+    # The grouping id of the set holding only column i has every bit set but i's.
+    gid_of = {c: (1 << k) - 1 - (1 << (k - 1 - i)) for i, c in enumerate(columns)}
+    name = F.lit(None).cast("string")
+    present = F.lit(None).cast("boolean")
+    for c, q in zip(columns, quoted):
+        name = F.when(F.col("_gid") == gid_of[c], F.lit(c)).otherwise(name)
+        present = F.when(F.col("_gid") == gid_of[c], q.isNotNull()).otherwise(present)
+    per_column = counts.select(name.alias("column_name"), present.alias("_present"), "_n").groupBy(
+        "column_name"
+    ).agg(
+        F.sum("_n").alias("n_rows"),
+        F.sum(F.when(F.col("_present"), F.col("_n")).otherwise(F.lit(0))).alias("n_valid"),
+        F.count(F.lit(1)).alias("n_distinct"),
     )
+    # Every column gets a row, with zeros when the table is empty.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    filled = names.join(per_column, "column_name", "left")
+    zero = F.lit(0).cast("bigint")
+    n_rows = F.coalesce(F.col("n_rows"), zero).cast("bigint")
+    n_distinct = F.coalesce(F.col("n_distinct"), zero).cast("bigint")
+    return filled.select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        n_rows.alias("n_rows"),
+        F.coalesce(F.col("n_valid"), zero).cast("bigint").alias("n_valid"),
+        n_distinct.alias("n_distinct"),
+        (n_rows - n_distinct).alias("n_duplicates"),
+    )
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, non-NULL values, distinct values and duplicates (one scan per table)."""
+    return _union_all([profile_columns(df, name) for name, df in tables.items()])
 
 
 def null_audit(tables: Mapping[str, DataFrame], allowed: Sequence[tuple[str, str]] = ()) -> DataFrame:

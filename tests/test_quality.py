@@ -58,3 +58,16 @@ def test_cardinality_difference_is_signed(spark):
     right = spark.createDataFrame([("a",), ("a",), ("c",), ("d",), ("e",)], "y string")
     row = quality.cardinality_difference([("check", left, "x", right, "y")]).first()
     assert (row["n_left"], row["n_right"], row["difference"]) == (3, 4, -1)
+
+
+def test_profile_columns_in_one_pass(spark):
+    df = spark.createDataFrame(
+        [(1, "a", None), (1, "b", 2.0), (None, "b", 2.0), (None, None, float("nan"))], "k int, s string, x double"
+    )
+    rows = {r["column_name"]: tuple(r)[2:] for r in quality.profile_columns(df, "t").collect()}
+    # (n_rows, n_valid, n_distinct, n_duplicates)
+    assert rows == {"k": (4, 2, 2, 2), "s": (4, 3, 3, 1), "x": (4, 3, 3, 1)}
+    empty = quality.profile_columns(df.where("false"), "t").collect()
+    assert sorted((r["column_name"], r["n_rows"], r["n_distinct"]) for r in empty) == [
+        ("k", 0, 0), ("s", 0, 0), ("x", 0, 0)
+    ]
