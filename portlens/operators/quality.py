@@ -68,16 +68,12 @@ def distinct_values(df: DataFrame, table_name: str, column: str) -> DataFrame:
 
 
 def duplicate_report(checks: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Rows, distinct values and duplicates for each (table name, table, column); never fails.
+    """:func:`distinct_values` for each (table name, table, column); never fails.
 
-    Columns of the same table are profiled together in one scan.
+    Each check reads only its own column; for profiling every column of a
+    table at once, :func:`profile_columns` reads the table once instead.
     """
-    by_table: dict[str, tuple[DataFrame, list[str]]] = {}
-    for name, df, col in checks:
-        by_table.setdefault(name, (df, []))[1].append(col)
-    return _union_all([
-        profile_columns(df, name, cols).drop("n_valid") for name, (df, cols) in by_table.items()
-    ])
+    return _union_all([distinct_values(df, name, col) for name, df, col in checks])
 
 
 def profile_columns(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
