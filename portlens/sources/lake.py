@@ -70,7 +70,13 @@ def write_partitioned(
 
 
 def write_table(df: DataFrame, path: str, mode: str = APPEND) -> None:
-    """Write an unpartitioned table."""
+    """Write an unpartitioned table.
+
+    In ``rerun`` mode the table is replaced whole. New files become visible
+    only when the write job commits; the old ones are removed when it starts,
+    so a failed replacement leaves the table empty until the rerun, never
+    holding part of the new rows.
+    """
     writer = df.write
     if mode == APPEND:
         writer.mode("append").parquet(path)
