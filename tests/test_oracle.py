@@ -6,6 +6,7 @@ import pytest
 
 from helpers import assert_same_rows, duck
 from portlens.plans import analysis, audits, checks, lake_jobs, movements, profiles, reports, studies
+from portlens.plans.sql import TRAVELLERS_CTE, with_ctes
 
 CASES = [
     (profiles.origin_counts, profiles.ORIGIN_COUNTS_SQL),
@@ -82,7 +83,7 @@ def test_approximate_median_is_within_its_rank_bound(spark, data_root):
     folder = str(data_root / "sf0.01")
     approx = {r["port"]: r["median_age"] for r in profiles.approx_port_median_age(spark, folder).collect()}
     ages = duck(folder).sql(
-        "SELECT port, list(age ORDER BY age) FROM (" + profiles.TRAVELLERS_CTE.strip()[4:].strip()[1:-1] + ") GROUP BY port"
+        with_ctes(TRAVELLERS_CTE) + " SELECT port, list(age ORDER BY age) FROM t GROUP BY port"
     ).fetchall()
     for port, sorted_ages in ages:
         n = len(sorted_ages)
