@@ -85,3 +85,12 @@ def test_streamed_load_and_counts_survive_restart(spark, data_root, tmp_path):
     table = daily_counts.run_daily_counts(spark, source, str(tmp_path / "daily"), str(tmp_path / "ck_daily"))
     assert _bag(table.read()) == first
     assert_same_rows(table.read().collect(), con.sql(daily_counts.DAILY_COUNTS_SQL).fetchall())
+
+
+def test_daily_counts_with_a_dedup_horizon(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    source = _split_into_files(spark, folder, str(tmp_path / "in"), pieces=3)
+    table = daily_counts.run_daily_counts(
+        spark, source, str(tmp_path / "daily"), str(tmp_path / "ck"), dedup_horizon="400 days"
+    )
+    assert_same_rows(table.read().collect(), duck(folder).sql(daily_counts.DAILY_COUNTS_SQL).fetchall())
