@@ -144,7 +144,7 @@ def unmatched_port_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _ANALYSIS_CTES = with_ctes(TRAVELLERS_CTE, CITIES_CTE, AIRPORTS_CTE, PORT_PROFILE_CTE, CITY_PROFILE_CTE)
 

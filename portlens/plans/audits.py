@@ -260,7 +260,7 @@ def late_rows_by_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     return late_row_lags(read_arrivals(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _MONTHS_SQL = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
 

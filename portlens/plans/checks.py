@@ -79,7 +79,7 @@ def assert_unique_cicid(spark: SparkSession, folder: str) -> DataFrame:
     return quality.assert_unique(lake_tables(spark, folder)["travellers"], "cicid")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _LAKE_CTES = with_ctes(YEAR_2016_TRAVELLERS_CTE, CITIES_CTE, AIRPORTS_CTE)
 

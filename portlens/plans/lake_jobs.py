@@ -205,7 +205,7 @@ def travellers_for_port_year(
     return travellers_of(spark, path, port, year)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 BUILD_TRAVELLERS_SQL = with_ctes(YEAR_2016_TRAVELLERS_CTE) + """
 SELECT cicid, year, month, port, origin, age, gender FROM t

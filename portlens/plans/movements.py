@@ -101,7 +101,7 @@ def approx_distinct_admissions_per_port(spark: SparkSession, folder: str) -> Dat
     return approx_admissions(read_arrivals(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 DAILY_PORT_MOVEMENTS_SQL = """
 WITH r AS (

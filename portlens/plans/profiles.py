@@ -129,7 +129,7 @@ def city_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile_cities(inputs.cities(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 ORIGIN_COUNTS_SQL = with_ctes(TRAVELLERS_CTE) + """
 SELECT port, origin, count(*) AS "count" FROM t GROUP BY port, origin

@@ -256,7 +256,7 @@ def airport_type_of_ports(spark: SparkSession, folder: str) -> DataFrame:
     return ports_by_airport_type(inputs.travellers(spark, folder), read_airport_sheet(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 BUSIEST_PORTS_SQL = with_ctes(TRAVELLERS_CTE) + """
 , v AS (SELECT port, count(*) AS total_immigrants FROM t WHERE port IS NOT NULL GROUP BY port)

@@ -1,4 +1,4 @@
-"""Shared SQL fragments of the reference queries that accompany each job.
+"""Shared SQL fragments of the statements that restate each job's result.
 
 Every job that can be stated in plain SQL carries that statement next to its
 code (``*_SQL`` constants). The statements run on an independent SQL engine over

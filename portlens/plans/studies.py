@@ -150,7 +150,7 @@ def matched_city_comparison(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _STUDY_CTES = with_ctes(TRAVELLERS_CTE, CITIES_CTE, AIRPORTS_CTE) + """
 , cs AS (

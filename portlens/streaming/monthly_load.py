@@ -81,7 +81,7 @@ def resume_monthly_load(spark: SparkSession, folder: str, year: int = 2016, root
     return read_travellers(spark, f"{root}/travellers")
 
 
-# Reference SQL: after the resumed load the table holds the year's cleaned travellers once.
+# In SQL: after the resumed load the table holds the year's cleaned travellers once.
 RESUMED_LOAD_SQL = with_ctes(YEAR_2016_TRAVELLERS_CTE) + """
 SELECT cicid, year, month, port, origin, age, gender FROM t
 """

@@ -95,7 +95,7 @@ def upsert_port_profile(spark: SparkSession, folder: str, root: str | None = Non
     return store.read()
 
 
-# Reference SQL: the kept profile equals the volume and origin index of all deliveries at once.
+# In SQL: the kept profile equals the volume and origin index of all deliveries at once.
 UPSERTED_PORT_PROFILE_SQL = with_ctes(TRAVELLERS_CTE, PORT_PROFILE_CTE) + """
 SELECT port, total_immigrants, origins_diversity FROM od
 """

@@ -90,7 +90,7 @@ def stream_travellers_to_lake(spark: SparkSession, folder: str, root: str | None
     return read_travellers(spark, f"{root}/travellers")
 
 
-# Reference SQL: the table after the load holds the cleaned travellers of every delivered file.
+# In SQL: the table after the load holds the cleaned travellers of every delivered file.
 STREAMED_TRAVELLERS_SQL = with_ctes(TRAVELLERS_CTE) + """
 SELECT cicid, year, month, port, origin, age, gender FROM t
 """

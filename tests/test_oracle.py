@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly the rows of that statement."""
+"""Every job stated in SQL returns exactly the rows of that statement."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_job_matches_its_sql(spark, data_root, scale, job, sql):
     folder = str(data_root / scale)
     got = job(spark, folder).collect()
     want = duck(folder).sql(sql).fetchall()
