@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from portlens.operators.cleaning import clean_travellers
+from portlens.functions.columns import to_int
+from portlens.operators.cleaning import clean_travellers, kept_traveller
 from portlens.operators.stats import herfindahl
 from portlens.plans.sql import PORT_PROFILE_CTE, TRAVELLERS_CTE, with_ctes
 from portlens.session import new_work_dir
@@ -48,22 +49,23 @@ class PortProfileStore:
 
     def merge_delivery(self, rows: DataFrame, delivery: str) -> bool:
         """Merge one delivery's raw arrival rows; False when it was merged before."""
+        return self.merge_counts(delivery_counts(rows), delivery)
+
+    def merge_counts(self, delta: DataFrame, delivery: str) -> bool:
+        """Merge one delivery's (port, origin, n) counts; False when it was merged before."""
         if delivery in self.processed():
             return False
         # The profile log is the commit point: a counts snapshot without a
         # matching profile snapshot is left over from a stopped run and redone.
-        version = (self.profile.latest_version() or 0) + 1
-        base_counts = self.counts.read(self.profile.latest_version()) if self.profile.latest_version() else None
-        delta = (
-            clean_travellers(rows)
-            .where(F.col("port").isNotNull())
-            .groupBy("port", "origin")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        if base_counts is None:
+        base_version = self.profile.latest_version()
+        version = (base_version or 0) + 1
+        delta = delta.select("port", "origin", "n")
+        if base_version is None:
             merged = delta
         else:
-            merged = base_counts.unionByName(delta).groupBy("port", "origin").agg(F.sum("n").alias("n"))
+            merged = self.counts.read(base_version).unionByName(delta).groupBy("port", "origin").agg(
+                F.sum("n").alias("n")
+            )
         counts = self.counts.commit(merged.select("port", "origin", F.col("n").cast("bigint")), version, delivery)
         touched = delta.select("port").distinct()
         refreshed = (
@@ -81,17 +83,43 @@ class PortProfileStore:
         return self.profile.read()
 
 
+def delivery_counts(rows: DataFrame) -> DataFrame:
+    """Cleaned travellers of raw arrival rows counted per (port, origin), non-NULL ports only."""
+    return (
+        clean_travellers(rows)
+        .where(F.col("port").isNotNull())
+        .groupBy("port", "origin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def counts_by_delivery(arrivals: DataFrame) -> DataFrame:
+    """(source_file, port, origin, n) for every delivery at once, in one scan and one aggregation."""
+    kept = arrivals.where(kept_traveller() & F.col("i94port").isNotNull())
+    return kept.groupBy("source_file", F.col("i94port").alias("port"), to_int("i94cit").alias("origin")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n")
+    )
+
+
 def deliveries(arrivals: DataFrame) -> list[str]:
     """Distinct delivery names (one per monthly file; a short list)."""
     return sorted(r[0] for r in arrivals.select("source_file").distinct().collect())
 
 
 def upsert_port_profile(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge every delivery into the kept port profile, one at a time; return the profile."""
-    store = PortProfileStore(spark, root or new_work_dir(spark, "port-profile"))
-    arrivals = read_arrivals(spark, folder)
-    for name in deliveries(arrivals):
-        store.merge_delivery(arrivals.where(F.col("source_file") == name), name)
+    """Merge every delivery into the kept port profile, one at a time; return the profile.
+
+    The raw table is read once: every delivery's (port, origin) counts are
+    computed in one aggregation and written partitioned by delivery, so each
+    merge then reads only its own small partition.
+    """
+    root = (root or new_work_dir(spark, "port-profile")).rstrip("/")
+    store = PortProfileStore(spark, root)
+    staged = f"{root}/delivery_counts"
+    counts_by_delivery(read_arrivals(spark, folder)).write.mode("overwrite").partitionBy("source_file").parquet(staged)
+    per_delivery = spark.read.parquet(staged)
+    for name in deliveries(per_delivery):
+        store.merge_counts(per_delivery.where(F.col("source_file") == name), name)
     return store.read()
 
 
