@@ -57,7 +57,10 @@ def load_year(
 ) -> int:
     """Load the year's files not yet logged, in month order; returns how many were loaded.
 
-    ``stop_after`` ends the run after that many files, as a stop would.
+    ``stop_after`` ends the run after that many files, as a stop would. Each
+    file is read through a ``source_file`` filter, which Spark pushes into the
+    scan: with deliveries stored as separate files or partitions (as they
+    arrive), each load reads only its own file.
     """
     require_all_months(arrivals, year)
     done = loaded_deliveries(spark, log_path)
