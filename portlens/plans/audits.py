@@ -33,17 +33,27 @@ DEFAULT_YEAR = 2016
 
 
 def audit_deliveries(arrivals: DataFrame) -> DataFrame:
-    """Per delivery file: rows, distinct records, copies, late rows and business rows."""
+    """Per delivery file: rows, distinct records, copies, late rows and business rows.
+
+    Rows are first counted per (file, record), combined map-side, then per
+    file: two aggregations instead of a distinct count, so a file's records
+    are spread over many tasks however large the file.
+    """
     file_year = delivery_year("source_file")
     file_month = delivery_month("source_file")
     late = ~((F.col("i94yr") == file_year) & (F.col("i94mon") == file_month))
+    per_record = arrivals.groupBy("source_file", "cicid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.coalesce(late, F.lit(True))).alias("late"),
+        F.count_if(is_business()).alias("business"),
+    )
     return (
-        arrivals.groupBy("source_file")
+        per_record.groupBy("source_file")
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-            F.count_distinct("cicid").cast("bigint").alias("n_records"),
-            F.count_if(F.coalesce(late, F.lit(True))).cast("bigint").alias("n_late"),
-            F.count_if(is_business()).cast("bigint").alias("n_business"),
+            F.sum("n").cast("bigint").alias("n_rows"),
+            F.count("cicid").cast("bigint").alias("n_records"),
+            F.sum("late").cast("bigint").alias("n_late"),
+            F.sum("business").cast("bigint").alias("n_business"),
         )
         .select(
             "source_file",
