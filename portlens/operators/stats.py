@@ -1,8 +1,9 @@
 """Statistical operators: concentration index, medians, distinct counts, correlation, top-k.
 
 Every operator here is a plain DataFrame function built from Spark's own
-aggregates, so partial (map-side) aggregation applies and no group is ever
-collected into a single task.
+aggregates, so partial (map-side) aggregation applies and no group's rows are
+ever gathered in one task: medians gather only a group's histogram, one
+entry per distinct value.
 """
 
 from __future__ import annotations
