@@ -56,6 +56,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         reports.near_miss_city_matches,
         reports.origin_residence_mismatch,
         reports.airport_type_of_ports,
+        reports.arrivals_by_mode,
+        reports.visa_type_mix_per_port,
         audits.monthly_ingest,
         audits.arrival_schema_check,
         audits.delivery_audit,

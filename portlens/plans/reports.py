@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portlens.functions.columns import month_token, normalised_text, to_int
-from portlens.operators.cleaning import kept_traveller
+from portlens.operators.cleaning import is_business, kept_traveller
 from portlens.operators.stats import top_k, top_k_per_group
 from portlens.plans import inputs
 from portlens.plans.lake_jobs import yearly_travellers
+from portlens.plans.movements import unique_records
 from portlens.plans.profiles import count_origins
 from portlens.plans.sql import (
     AIRPORTS_CTE,
@@ -178,6 +179,37 @@ def ports_by_airport_type(travellers: DataFrame, airport_sheet: DataFrame) -> Da
     )
 
 
+# Travel mode codes of the admission records and their names.
+TRAVEL_MODES = {1: "air", 2: "sea", 3: "land", 9: "not reported"}
+
+
+def records_by_mode(arrivals: DataFrame) -> DataFrame:
+    """Admission records (copies removed) per port and travel mode, with the business ones."""
+    records = unique_records(arrivals, ["i94port", "i94mode", "i94visa"])
+    mode = to_int("i94mode")
+    name = F.lit(None).cast("string")
+    for code, label in TRAVEL_MODES.items():
+        name = F.when(F.col("mode") == code, F.lit(label)).otherwise(name)
+    return (
+        records.groupBy(F.col("i94port").alias("port"), mode.alias("mode"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_records"),
+            F.count_if(is_business()).cast("bigint").alias("n_business"),
+        )
+        .select("port", "mode", name.alias("mode_name"), "n_records", "n_business")
+    )
+
+
+def visa_type_shares(arrivals: DataFrame) -> DataFrame:
+    """Business arrival rows per port and visa type, with the share of the port's business rows."""
+    counts = (
+        arrivals.where(is_business() & F.col("i94port").isNotNull())
+        .groupBy(F.col("i94port").alias("port"), "visatype")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+    )
+    return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("port")))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -251,6 +283,16 @@ def origin_residence_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return residence_mismatch(read_arrivals(spark, folder))
 
 
+def arrivals_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission records per port and travel mode (air, sea, land), copies removed."""
+    return records_by_mode(read_arrivals(spark, folder))
+
+
+def visa_type_mix_per_port(spark: SparkSession, folder: str) -> DataFrame:
+    """Business arrivals per port and visa type, with each type's share of the port."""
+    return visa_type_shares(read_arrivals(spark, folder))
+
+
 def airport_type_of_ports(spark: SparkSession, folder: str) -> DataFrame:
     """Ports of entry and their business travellers per type of the airport serving them."""
     return ports_by_airport_type(inputs.travellers(spark, folder), read_airport_sheet(spark, folder))
@@ -367,3 +409,21 @@ AIRPORT_TYPE_OF_PORTS_SQL = with_ctes(TRAVELLERS_CTE) + """
 SELECT type, count(*) AS n_ports, CAST(sum(n) AS BIGINT) AS n_travellers
 FROM ty JOIN v USING (port) GROUP BY type
 """
+
+ARRIVALS_BY_MODE_SQL = """
+WITH r AS (
+    SELECT DISTINCT ON (source_file, cicid) source_file, cicid, i94port, i94mode, i94visa FROM arrivals
+)
+SELECT i94port AS port, CAST(trunc(i94mode) AS INTEGER) AS mode,
+       CASE CAST(trunc(i94mode) AS INTEGER) WHEN 1 THEN 'air' WHEN 2 THEN 'sea' WHEN 3 THEN 'land'
+            WHEN 9 THEN 'not reported' END AS mode_name,
+       count(*) AS n_records, count(*) FILTER (WHERE i94visa = 1) AS n_business
+FROM r GROUP BY ALL
+"""
+
+VISA_TYPE_MIX_PER_PORT_SQL = """
+SELECT i94port AS port, visatype, count(*) AS "count",
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY i94port) AS share
+FROM arrivals WHERE i94visa = 1 AND i94port IS NOT NULL
+GROUP BY i94port, visatype
+"""

@@ -35,6 +35,8 @@ CASES = [
     (reports.near_miss_city_matches, reports.NEAR_MISS_CITY_MATCHES_SQL),
     (reports.origin_residence_mismatch, reports.ORIGIN_RESIDENCE_MISMATCH_SQL),
     (reports.airport_type_of_ports, reports.AIRPORT_TYPE_OF_PORTS_SQL),
+    (reports.arrivals_by_mode, reports.ARRIVALS_BY_MODE_SQL),
+    (reports.visa_type_mix_per_port, reports.VISA_TYPE_MIX_PER_PORT_SQL),
     (audits.late_rows_by_delivery_lag, audits.LATE_ROWS_BY_DELIVERY_LAG_SQL),
     (studies.difference_in_differences, studies.DIFFERENCE_IN_DIFFERENCES_SQL),
     (studies.matched_city_comparison, studies.MATCHED_CITY_COMPARISON_SQL),

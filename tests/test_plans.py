@@ -67,6 +67,8 @@ READ_ONLY_JOBS = [
     reports.near_miss_city_matches,
     reports.origin_residence_mismatch,
     reports.airport_type_of_ports,
+    reports.arrivals_by_mode,
+    reports.visa_type_mix_per_port,
     audits.delivery_audit,
     audits.port_intake_funnel,
     audits.cleaning_rule_hit_rates,
