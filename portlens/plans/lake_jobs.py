@@ -20,7 +20,8 @@ from portlens.operators.cleaning import clean_airports, clean_cities, clean_trav
 from portlens.operators.quality import column_profile
 from portlens.plans.sql import AIRPORTS_CTE, CITIES_CTE, YEAR_2016_TRAVELLERS_CTE, with_ctes
 from portlens.session import new_work_dir
-from portlens.sources.arrivals import require_all_months, year_deliveries
+from portlens.schemas import ARRIVAL_FILE_VARIABLES, CITY_SHEET_COLUMNS, CITY_SHEET_TITLE_HEADERS
+from portlens.sources.arrivals import monthly_file_paths, require_all_months, require_files, year_deliveries
 from portlens.sources.lake import (
     APPEND,
     CREATE,
@@ -32,6 +33,8 @@ from portlens.sources.lake import (
     write_table,
     write_travellers,
 )
+from portlens.sources.sas import decode_sas_files, sas_schema
+from portlens.sources.sheets import read_airport_csv, read_city_csv
 from portlens.sources.tables import read_airport_sheet, read_arrivals, read_city_sheet
 
 DEFAULT_YEAR = 2016
@@ -78,6 +81,39 @@ def read_lake(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def city_sheet_mapping(sheet: DataFrame) -> dict[str, str]:
+    """Header mapping of a city sheet: the published title-case headers or the lake spelling."""
+    return CITY_SHEET_TITLE_HEADERS if "State Code" in sheet.columns else CITY_SHEET_COLUMNS
+
+
+def build_lake_from_files(
+    spark: SparkSession,
+    monthly_folder: str,
+    cities_csv: str,
+    airports_csv: str,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    fmt: str = "sas7bdat",
+    mode: str = APPEND,
+) -> dict:
+    """Build the three lake tables from the files as delivered.
+
+    Inputs: the year's twelve monthly SAS files in ``monthly_folder`` (decoded
+    one task per file), the ``;``-separated city sheet and the ``,``-separated
+    airport sheet. A missing monthly file fails the build before anything is
+    written. Returns the table locations under ``root``.
+    """
+    files = monthly_file_paths(monthly_folder, year)
+    require_files(files)
+    arrivals = decode_sas_files(spark, files, sas_schema(ARRIVAL_FILE_VARIABLES), fmt=fmt)
+    paths = lake_paths(root)
+    write_travellers(clean_travellers(arrivals), paths["travellers"], mode)
+    city_sheet = read_city_csv(spark, cities_csv)
+    write_table(clean_cities(city_sheet, city_sheet_mapping(city_sheet)), paths["cities"], mode)
+    write_airports(read_airport_csv(spark, airports_csv), paths["airports"], mode)
+    return paths
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -52,6 +52,24 @@ def monthly_ingest(
     return year_deliveries(arrivals, year).select(*columns)
 
 
+def require_files(paths: Sequence[str]) -> None:
+    """Raise :class:`MissingDeliveryError` unless every path names an existing file.
+
+    Asks the file system for metadata only (local, HDFS, S3 or GCS URIs).
+    """
+    import pyarrow.fs as pafs
+
+    from portlens.sources.sas import arrow_location
+
+    missing = []
+    for path in paths:
+        fs, inner = arrow_location(path)
+        if fs.get_file_info(inner).type != pafs.FileType.File:
+            missing.append(path)
+    if missing:
+        raise MissingDeliveryError(f"missing delivery file(s): {', '.join(missing)}")
+
+
 def monthly_file_paths(folder: str, year: int) -> list[str]:
     """Paths of the year's twelve delivery files under ``folder``."""
     return [f"{folder.rstrip('/')}/{name}" for name in delivery_file_names(year)]

@@ -29,12 +29,19 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 _IBM_ZERO_AS_READ = 16.0**-65
 
 
-def _open(path: str):
+def arrow_location(path: str):
+    """The Arrow file system and inner path of a local path or Hadoop-style URI."""
     import pyarrow.fs as pafs
 
-    if path.startswith("s3a://") or path.startswith("s3n://"):
+    if path.startswith(("s3a://", "s3n://")):
         path = "s3://" + path.split("://", 1)[1]
-    fs, inner = pafs.FileSystem.from_uri(path)
+    elif path.startswith("file:") and not path.startswith("file://"):
+        path = path[len("file:"):]
+    return pafs.FileSystem.from_uri(path)
+
+
+def _open(path: str):
+    fs, inner = arrow_location(path)
     return fs.open_input_file(inner)
 
 
