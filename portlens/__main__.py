@@ -101,6 +101,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write or show its result; returns the exit status."""
     parser = argparse.ArgumentParser(prog="portlens", description="Run one portlens job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")

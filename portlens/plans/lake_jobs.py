@@ -55,10 +55,12 @@ def write_yearly_travellers(arrivals: DataFrame, year: int, path: str, mode: str
 
 
 def write_cities(sheet: DataFrame, path: str, mode: str = APPEND) -> None:
+    """Clean the city sheet and write the cities table."""
     write_table(clean_cities(sheet), path, mode)
 
 
 def write_airports(sheet: DataFrame, path: str, mode: str = APPEND) -> None:
+    """Clean the airport sheet and write the airports bridge table."""
     write_table(clean_airports(sheet), path, mode)
 
 

@@ -108,4 +108,5 @@ p AS (
 
 
 def with_ctes(*ctes: str) -> str:
+    """A WITH clause joining the given common table expressions."""
     return "WITH " + ",".join(ctes)

@@ -104,8 +104,10 @@ def read_travellers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_cities(spark: SparkSession, path: str) -> DataFrame:
+    """The cities table, typed as declared."""
     return spark.read.schema(CITIES_SCHEMA).parquet(path)
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:
+    """The airports bridge table, typed as declared."""
     return spark.read.schema(AIRPORTS_SCHEMA).parquet(path)

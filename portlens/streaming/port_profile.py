@@ -80,6 +80,7 @@ class PortProfileStore:
         return True
 
     def read(self) -> DataFrame:
+        """The kept profile as last committed."""
         return self.profile.read()
 
 

@@ -45,6 +45,7 @@ class SnapshotTable:
             raise
 
     def latest_version(self) -> int | None:
+        """Number of the last committed snapshot, None before the first commit."""
         log = self._log()
         if log is None:
             return None
@@ -58,6 +59,7 @@ class SnapshotTable:
         return {r["label"] for r in log.select("label").distinct().collect()}
 
     def snapshot_path(self, version: int) -> str:
+        """Folder of snapshot ``version``."""
         return f"{self.root}/v={version}"
 
     def read(self, version: int | None = None) -> DataFrame:

@@ -27,10 +27,12 @@ QUARANTINE_COLUMNS = ("source_file", "cicid", "i94yr", "i94mon", "i94port", "i94
 
 
 def kept_rows(stream: DataFrame) -> DataFrame:
+    """Arrival rows the yearly build keeps, in lake columns."""
     return project_travellers(stream.where(kept_traveller()))
 
 
 def rejected_rows(stream: DataFrame) -> DataFrame:
+    """Business arrival rows the build rejects, with the first rule they fail."""
     return (
         stream.where(is_business())
         .withColumn("reason", rejection_reason())
