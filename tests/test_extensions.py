@@ -55,3 +55,19 @@ def test_monthly_files_stack_by_name(spark, data_root, tmp_path):
     assert sorted(map(tuple, stacked.collect()), key=repr) == sorted(map(tuple, arrivals.select(*cols).collect()), key=repr)
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         read_monthly_projected(spark, str(tmp_path), 2015).count()
+
+
+def test_file_locations_and_missing_files(tmp_path):
+    import pyarrow.fs as pafs
+
+    from portlens.sources.arrivals import MissingDeliveryError, require_files
+    from portlens.sources.sas import arrow_location
+
+    present = tmp_path / "i94_jan16_sub.sas7bdat"
+    present.write_bytes(b"x")
+    for uri in (str(present), f"file:{present}", f"file://{present}"):
+        fs, inner = arrow_location(uri)
+        assert isinstance(fs, pafs.LocalFileSystem) and inner == str(present)
+    require_files([str(present), f"file:{present}"])
+    with pytest.raises(MissingDeliveryError, match="i94_feb16_sub"):
+        require_files([str(present), str(tmp_path / "i94_feb16_sub.sas7bdat")])
