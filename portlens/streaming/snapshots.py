@@ -8,7 +8,8 @@ next run overwrites; readers never see a partial update. Each snapshot is
 written and read back, which also cuts the lineage of repeated merges.
 
 Meant for tables bounded by their keys (ports, ports x days), not by the data
-volume that feeds them.
+volume that feeds them, and for one writer at a time: the log is read once
+per ``SnapshotTable`` and then kept up to date by its own commits.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.log_path = f"{self.root}/_log"
+        self._committed: tuple[int | None, set[str]] | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -44,19 +46,24 @@ class SnapshotTable:
                 return None
             raise
 
+    def _state(self) -> tuple[int | None, set[str]]:
+        if self._committed is None:
+            log = self._log()
+            if log is None:
+                self._committed = (None, set())
+            else:
+                rows = log.groupBy("label").agg(F.max("version").alias("version")).collect()
+                latest = max((r["version"] for r in rows), default=None)
+                self._committed = (latest, {r["label"] for r in rows})
+        return self._committed
+
     def latest_version(self) -> int | None:
         """Number of the last committed snapshot, None before the first commit."""
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        return self._state()[0]
 
     def labels(self) -> set[str]:
         """Labels of all committed snapshots (small: one per commit)."""
-        log = self._log()
-        if log is None:
-            return set()
-        return {r["label"] for r in log.select("label").distinct().collect()}
+        return set(self._state()[1])
 
     def snapshot_path(self, version: int) -> str:
         """Folder of snapshot ``version``."""
@@ -75,6 +82,8 @@ class SnapshotTable:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
         entry = self.spark.createDataFrame([(version, label)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        latest, labels = self._state()
+        self._committed = (version if latest is None else max(latest, version), labels | {label})
         return self.spark.read.schema(self.schema).parquet(path)
 
 
