@@ -190,4 +190,5 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         F.col("_class_distance").alias("class_distance"),
         F.col("_word_distance").alias("word_distance"),
     )
-    return rows.select(*[F.col(f"`{c}`") for c in columns], quality.alias("quality"))
+    # A filter on the verdict would be pushed into every step above and repeat them; it stops at a generator.
+    return rows.select(*[F.col(f"`{c}`") for c in columns], F.explode(F.array(quality)).alias("quality"))
