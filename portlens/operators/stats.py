@@ -77,35 +77,19 @@ def approx_median(value: Column | str, accuracy: int = 10000) -> Column:
     return F.percentile_approx(value, F.lit(0.5), F.lit(accuracy))
 
 
-def distinct_count_with_null(df: DataFrame, column: str) -> DataFrame:
-    """One row ``(n_rows, n_distinct)`` where NULL counts as one distinct value.
-
-    Grouping keeps the NULL group, unlike ``COUNT(DISTINCT c)``; the per-value
-    counts are combined map-side before the shuffle.
-    """
-    per_value = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
-    )
-
-
 def correlation_matrix(
     df: DataFrame,
     features: Sequence[str],
     x_name: str = "feature_x",
     y_name: str = "feature_y",
     value_name: str = "corr",
-    digits: int | None = None,
 ) -> DataFrame:
     """Pearson correlation of every ordered pair of ``features`` as long-form rows.
 
     Rows with a NULL in any feature are dropped first. One aggregation pass
     computes the population covariances and variances; a pair is NULL when it is
     undefined (fewer than two rows, or a constant column) and the diagonal is 1.0.
-    The result has ``len(features)**2`` rows. ``digits`` rounds the reported
-    values: the last bits of a distributed sum depend on how rows are spread
-    over tasks, so rounded values are the ones that repeat from run to run.
+    The result has ``len(features)**2`` rows.
     """
     features = list(features)
     complete = F.lit(True)
@@ -114,7 +98,8 @@ def correlation_matrix(
     rows = df.where(complete).select(*[F.col(c).cast("double").alias(c) for c in features])
     aggs = []
     for i, a in enumerate(features):
-        aggs.append(F.var_pop(a).alias(f"_v{i}"))
+        # Partial sums can leave a constant column a tiny variance; its range stays zero.
+        aggs.append(F.when(F.min(a) < F.max(a), F.var_pop(a)).alias(f"_v{i}"))
         for j in range(i + 1, len(features)):
             aggs.append(F.covar_pop(a, features[j]).alias(f"_c{i}_{j}"))
     moments = rows.agg(*aggs)
@@ -123,8 +108,7 @@ def correlation_matrix(
         if i == j:
             return F.lit(1.0)
         lo, hi = min(i, j), max(i, j)
-        value = F.try_divide(F.col(f"_c{lo}_{hi}"), F.sqrt(F.col(f"_v{lo}") * F.col(f"_v{hi}")))
-        return value if digits is None else F.round(value, digits)
+        return F.try_divide(F.col(f"_c{lo}_{hi}"), F.sqrt(F.col(f"_v{lo}") * F.col(f"_v{hi}")))
 
     cells = [
         F.struct(

@@ -183,7 +183,7 @@ def late_row_lags(arrivals: DataFrame) -> DataFrame:
     (yyyymmdd), NULL when that date is missing or unreadable.
     """
     late = ~((F.col("i94yr") == delivery_year("source_file")) & (F.col("i94mon") == delivery_month("source_file")))
-    added = F.to_date(F.col("dtadfile"), "yyyyMMdd")
+    added = F.try_to_date(F.col("dtadfile"), "yyyyMMdd")
     lag_days = F.datediff(added, sas_date("arrdate"))
     return (
         arrivals.where(F.coalesce(late, F.lit(True)))

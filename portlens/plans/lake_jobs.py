@@ -4,8 +4,8 @@
   read back from storage.
 * ``build_and_check_lake`` builds all three tables and reports, per column,
   rows, non-NULL values and duplicates of what was written.
-* The rerunnable build replaces only the (port, year) partitions it writes and
-  replaces the dimension tables, so a rerun after a stop leaves one copy.
+* The rerunnable build replaces only what the same year's build wrote, and the
+  dimension tables, so a rerun after a stop leaves one copy.
 
 Jobs that take no output location write into a fresh folder under the
 session's shared checkpoint folder.
@@ -38,6 +38,8 @@ from portlens.sources.sheets import read_airport_csv, read_city_csv
 from portlens.sources.tables import read_airport_sheet, read_arrivals, read_city_sheet
 
 DEFAULT_YEAR = 2016
+#: What the traveller build reads of a monthly file.
+TRAVELLER_VARIABLES = ("cicid", "i94yr", "i94mon", "i94cit", "i94port", "i94bir", "i94visa", "gender")
 
 
 # ---------------------------------------------------------------- table builds
@@ -51,7 +53,7 @@ def yearly_travellers(arrivals: DataFrame, year: int) -> DataFrame:
 
 def write_yearly_travellers(arrivals: DataFrame, year: int, path: str, mode: str = APPEND) -> None:
     """Build the year's travellers and write them partitioned by port, then year."""
-    write_travellers(yearly_travellers(arrivals, year), path, mode)
+    write_travellers(yearly_travellers(arrivals, year), path, f"year-{year}", mode)
 
 
 def write_cities(sheet: DataFrame, path: str, mode: str = APPEND) -> None:
@@ -95,21 +97,22 @@ def build_lake_from_files(
     airports_csv: str,
     root: str,
     year: int = DEFAULT_YEAR,
-    fmt: str = "sas7bdat",
     mode: str = APPEND,
 ) -> dict:
     """Build the three lake tables from the files as delivered.
 
     Inputs: the year's twelve monthly SAS files in ``monthly_folder`` (decoded
     one task per file), the ``;``-separated city sheet and the ``,``-separated
-    airport sheet. A missing monthly file fails the build before anything is
-    written. Returns the table locations under ``root``.
+    airport sheet. Monthly files may differ in variables that travellers don't need.
+    A missing file fails the build before anything is written, one that lacks a
+    needed variable before any traveller is. Returns the table locations under ``root``.
     """
     files = monthly_file_paths(monthly_folder, year)
     require_files(files)
-    arrivals = decode_sas_files(spark, files, sas_schema(ARRIVAL_FILE_VARIABLES), fmt=fmt)
+    wanted = [v for v in ARRIVAL_FILE_VARIABLES if v[0] in TRAVELLER_VARIABLES]
+    arrivals = decode_sas_files(spark, files, sas_schema(wanted))
     paths = lake_paths(root)
-    write_travellers(clean_travellers(arrivals), paths["travellers"], mode)
+    write_travellers(clean_travellers(arrivals), paths["travellers"], f"year-{year}", mode)
     city_sheet = read_city_csv(spark, cities_csv)
     write_table(clean_cities(city_sheet, city_sheet_mapping(city_sheet)), paths["cities"], mode)
     write_airports(read_airport_csv(spark, airports_csv), paths["airports"], mode)

@@ -5,8 +5,10 @@ city a port serves, beyond a plain correlation.
 
 * Difference in differences: ports are split at the median race concentration
   of the cities they serve into a diverse and a concentrated group; for each
-  pair of consecutive arrival years, the mean change in log business arrivals
-  of the ports observed in both years is compared between the groups.
+  pair of consecutive half-years, the mean change in log business arrivals
+  of the ports observed in both is compared between the groups. Only half-years
+  with arrivals in all six months count, so that missing deliveries don't pass
+  for a change.
 * Matched comparison: cities are grouped into strata of similar size (a
   doubling band of total population) and age (a five-year band of median
   age); within each stratum holding both kinds, the mean arrivals of diverse
@@ -27,11 +29,6 @@ from portlens.plans.sql import AIRPORTS_CTE, CITIES_CTE, TRAVELLERS_CTE, with_ct
 
 _MEDIAN_ACCURACY = 1_000_000
 
-# Mean log changes are reported to six decimals: their last bits depend on the
-# order in which a distributed average adds its rows.
-REPORT_DIGITS = 6
-
-
 def city_summary(cities: DataFrame) -> DataFrame:
     """One row per (city, state): race concentration, total population and median age."""
     return cities.groupBy("city", "state").agg(
@@ -49,10 +46,10 @@ def city_ports(airports: DataFrame, cities: DataFrame) -> DataFrame:
     return a.join(cities.select("city", "state").distinct(), ["city", "state"], "inner").distinct()
 
 
-def _is_diverse(value: str) -> F.Column:
-    # At or below the median concentration of all rows in view: the diverse half.
-    median = F.percentile_approx(value, F.lit(0.5), F.lit(_MEDIAN_ACCURACY)).over(Window.partitionBy())
-    return F.col(value) <= median
+def _split_at_median(rows: DataFrame, value: str) -> DataFrame:
+    """Add ``diverse``: at or below the median concentration of all rows."""
+    median = rows.agg(F.percentile_approx(value, F.lit(0.5), F.lit(_MEDIAN_ACCURACY))).scalar()
+    return rows.withColumn("diverse", F.col(value) <= median)
 
 
 def port_groups(airports: DataFrame, cities: DataFrame) -> DataFrame:
@@ -61,42 +58,32 @@ def port_groups(airports: DataFrame, cities: DataFrame) -> DataFrame:
     per_port = links.groupBy("port").agg(F.avg("race_diversity").alias("race_diversity")).where(
         F.col("race_diversity").isNotNull()
     )
-    return per_port.withColumn("diverse", _is_diverse("race_diversity"))
+    return _split_at_median(per_port, "race_diversity")
 
 
 def difference_in_differences_of(travellers: DataFrame, airports: DataFrame, cities: DataFrame) -> DataFrame:
-    """Per consecutive year pair: change of mean log arrivals, diverse minus concentrated ports."""
-    volumes = (
-        travellers.where(F.col("port").isNotNull() & F.col("year").isNotNull())
-        .groupBy("port", "year")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    w = Window.partitionBy("port").orderBy("year")
+    """Per pair of consecutive complete half-years: change of mean log arrivals, diverse minus concentrated ports."""
+    half = (F.col("year") * 2 + F.floor((F.col("month") - 1) / 6)).cast("int")
+    monthly = travellers.withColumn("half", half).groupBy("port", "half", "month").agg(F.count(F.lit(1)).alias("n"))
+    complete = monthly.groupBy("half").agg(F.count_distinct("month").alias("months")).where("months = 6")
+    volumes = monthly.where(F.col("port").isNotNull()).groupBy("port", "half").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy("port").orderBy("half")
     changes = (
-        volumes.join(port_groups(airports, cities), "port")
-        .select(
-            "port",
-            "diverse",
-            F.lag("year").over(w).alias("year_before"),
-            F.col("year").alias("year_after"),
-            (F.log(F.col("n")) - F.log(F.lag("n").over(w))).alias("change"),
-        )
-        .where(F.col("year_after") == F.col("year_before") + 1)
+        volumes.join(complete, "half", "left_semi").join(port_groups(airports, cities), "port")
+        .select("port", "diverse", "half", F.lag("half").over(w).alias("before"), (F.log("n") - F.log(F.lag("n").over(w))).alias("change"))
+        .where(F.col("half") == F.col("before") + 1)
     )
-    by_group = changes.groupBy("year_before", "year_after").agg(
+    label = lambda c: F.format_string("%d-H%d", F.floor(F.col(c) / 2).cast("int"), (F.col(c) % 2 + 1).cast("int"))
+    by_group = changes.groupBy("before", "half").agg(
         F.count_if(F.col("diverse")).cast("bigint").alias("n_diverse_ports"),
         F.count_if(~F.col("diverse")).cast("bigint").alias("n_concentrated_ports"),
         F.avg(F.when(F.col("diverse"), F.col("change"))).alias("diverse_change"),
         F.avg(F.when(~F.col("diverse"), F.col("change"))).alias("concentrated_change"),
     )
     return by_group.select(
-        "year_before",
-        "year_after",
-        "n_diverse_ports",
-        "n_concentrated_ports",
-        F.round("diverse_change", REPORT_DIGITS).alias("diverse_change"),
-        F.round("concentrated_change", REPORT_DIGITS).alias("concentrated_change"),
-        F.round(F.col("diverse_change") - F.col("concentrated_change"), REPORT_DIGITS).alias("did_estimate"),
+        label("before").alias("period_before"), label("half").alias("period_after"),
+        "n_diverse_ports", "n_concentrated_ports", "diverse_change", "concentrated_change",
+        (F.col("diverse_change") - F.col("concentrated_change")).alias("did_estimate"),
     )
 
 
@@ -116,10 +103,11 @@ def matched_comparison_of(travellers: DataFrame, airports: DataFrame, cities: Da
         & (F.col("total_population") > 0)
         & F.col("median_age").isNotNull()
     )
-    banded = summary.join(arrivals, ["city", "state"], "inner").select(
+    linked = _split_at_median(summary.join(arrivals, ["city", "state"], "inner"), "race_diversity")
+    banded = linked.select(
         F.floor(F.log2(F.col("total_population"))).cast("int").alias("population_band"),
         (F.floor(F.col("median_age") / 5) * 5).cast("int").alias("age_band"),
-        _is_diverse("race_diversity").alias("diverse"),
+        "diverse",
         "arrivals",
     )
     strata = banded.groupBy("population_band", "age_band").agg(
@@ -137,7 +125,7 @@ def matched_comparison_of(travellers: DataFrame, airports: DataFrame, cities: Da
 
 
 def difference_in_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """Difference in differences of log business arrivals, diverse vs concentrated ports, per year pair."""
+    """Difference in differences of log business arrivals, diverse vs concentrated ports, per pair of half-years."""
     return difference_in_differences_of(
         inputs.travellers(spark, folder), inputs.airports(spark, folder), inputs.cities(spark, folder)
     )
@@ -173,18 +161,20 @@ DIFFERENCE_IN_DIFFERENCES_SQL = _STUDY_CTES + """
     GROUP BY port HAVING avg(race_diversity) IS NOT NULL
 )
 , pg AS (SELECT port, race_diversity <= (SELECT quantile_disc(race_diversity, 0.5) FROM pg0) AS diverse FROM pg0)
-, v AS (SELECT port, year, count(*) AS n FROM t WHERE port IS NOT NULL AND year IS NOT NULL GROUP BY port, year)
+, m AS (SELECT port, month, year * 2 + CAST(floor((month - 1) / 6) AS INTEGER) AS half FROM t)
+, full_half AS (SELECT half FROM m GROUP BY half HAVING count(DISTINCT month) = 6)
+, v AS (SELECT port, half, count(*) AS n FROM m JOIN full_half USING (half) WHERE port IS NOT NULL GROUP BY port, half)
 , ch AS (
-    SELECT b.port, pg.diverse, b.year AS year_before, f.year AS year_after, ln(f.n) - ln(b.n) AS change
-    FROM v b JOIN v f ON f.port = b.port AND f.year = b.year + 1 JOIN pg ON pg.port = b.port
+    SELECT b.port, pg.diverse, b.half AS before, f.half AS after, ln(f.n) - ln(b.n) AS change
+    FROM v b JOIN v f ON f.port = b.port AND f.half = b.half + 1 JOIN pg ON pg.port = b.port
 )
-SELECT year_before, year_after,
+SELECT (before // 2) || '-H' || (before % 2 + 1) AS period_before, (after // 2) || '-H' || (after % 2 + 1) AS period_after,
        count(*) FILTER (WHERE diverse) AS n_diverse_ports,
        count(*) FILTER (WHERE NOT diverse) AS n_concentrated_ports,
-       round(avg(change) FILTER (WHERE diverse), 6) AS diverse_change,
-       round(avg(change) FILTER (WHERE NOT diverse), 6) AS concentrated_change,
-       round(avg(change) FILTER (WHERE diverse) - avg(change) FILTER (WHERE NOT diverse), 6) AS did_estimate
-FROM ch GROUP BY year_before, year_after
+       avg(change) FILTER (WHERE diverse) AS diverse_change,
+       avg(change) FILTER (WHERE NOT diverse) AS concentrated_change,
+       avg(change) FILTER (WHERE diverse) - avg(change) FILTER (WHERE NOT diverse) AS did_estimate
+FROM ch GROUP BY before, after
 """
 
 MATCHED_CITY_COMPARISON_SQL = _STUDY_CTES + """

@@ -75,21 +75,6 @@ def monthly_file_paths(folder: str, year: int) -> list[str]:
     return [f"{folder.rstrip('/')}/{name}" for name in delivery_file_names(year)]
 
 
-def read_monthly_files(
-    spark: SparkSession, folder: str, year: int, fmt: str = "parquet", **options: str
-) -> DataFrame:
-    """Read the year's twelve delivery files under ``folder`` as one table.
-
-    One multi-path scan; a missing month fails the read. ``fmt`` names any
-    Spark file source (SAS files go through :func:`portlens.sources.sas.decode_sas_files`).
-    The file name is kept in ``source_file``.
-    """
-    df = spark.read.format(fmt).options(**options).load(monthly_file_paths(folder, year))
-    if "source_file" not in df.columns:
-        df = df.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-    return df
-
-
 def read_monthly_projected(
     spark: SparkSession,
     folder: str,

@@ -3,10 +3,14 @@
 Write modes:
 
 * ``append``   - the default of the yearly build; running it twice stores every row twice;
-* ``rerun``    - replaces only the (port, year) partitions being written, so a
-  rerun after a stop leaves exactly one copy; dimension tables are replaced whole;
+* ``rerun``    - replaces only what the same load wrote before, so a rerun after a
+  stop leaves exactly one copy; dimension tables are replaced whole;
 * ``create``   - fails when the location already exists and leaves it untouched.
 
+The last partition level of every table, ``load``, names what wrote its rows: a
+year's build, one delivery, or one batch of a stream. All of them can share a
+table, and none can replace the rows of another.
+
 Partitioned tables are read back with their declared schema, so partition
 values keep their type and text (port ``007`` stays ``'007'``, year stays an
 integer) instead of being re-guessed from directory names.
@@ -17,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portlens.schemas import (
@@ -29,6 +34,7 @@ from portlens.schemas import (
 
 APPEND = "append"
 RERUN = "rerun"
+LOAD_COLUMN = "load"
 CREATE = "create"
 
 
@@ -70,27 +76,19 @@ def write_partitioned(
 
 
 def write_table(df: DataFrame, path: str, mode: str = APPEND) -> None:
-    """Write an unpartitioned table.
+    """Write a dimension table, as a single load.
 
-    In ``rerun`` mode the table is replaced whole. New files become visible
-    only when the write job commits; the old ones are removed when it starts,
-    so a failed replacement leaves the table empty until the rerun, never
-    holding part of the new rows.
+    In ``rerun`` mode its rows are replaced whole. They are swapped when the
+    write job commits, so a failed replacement leaves the old ones readable. A
+    replacement without any row leaves them too.
     """
-    writer = df.write
-    if mode == APPEND:
-        writer.mode("append").parquet(path)
-    elif mode == RERUN:
-        writer.mode("overwrite").parquet(path)
-    elif mode == CREATE:
-        writer.mode("errorifexists").parquet(path)
-    else:
-        raise ValueError(f"unknown write mode {mode!r}")
+    write_partitioned(df.withColumn(LOAD_COLUMN, F.lit("sheet")), path, [LOAD_COLUMN], mode)
 
 
-def write_travellers(df: DataFrame, path: str, mode: str = APPEND) -> None:
-    """Write traveller rows partitioned by port, then year."""
-    write_partitioned(df.select(*TRAVELLERS_COLUMNS), path, TRAVELLERS_PARTITIONS, mode)
+def write_travellers(df: DataFrame, path: str, load: str, mode: str = APPEND) -> None:
+    """Write the traveller rows of one load, partitioned by port, year and load."""
+    rows = df.select(*TRAVELLERS_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load))
+    write_partitioned(rows, path, (*TRAVELLERS_PARTITIONS, LOAD_COLUMN), mode)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -105,9 +103,9 @@ def read_travellers(spark: SparkSession, path: str) -> DataFrame:
 
 def read_cities(spark: SparkSession, path: str) -> DataFrame:
     """The cities table, typed as declared."""
-    return spark.read.schema(CITIES_SCHEMA).parquet(path)
+    return read_partitioned(spark, path, CITIES_SCHEMA)
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:
     """The airports bridge table, typed as declared."""
-    return spark.read.schema(AIRPORTS_SCHEMA).parquet(path)
+    return read_partitioned(spark, path, AIRPORTS_SCHEMA)

@@ -24,9 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-# The smallest IBM hexadecimal float, 16**-65: how the transport reader decodes
-# a stored zero (all zero bytes), which SAS writes for the number 0.
-_IBM_ZERO_AS_READ = 16.0**-65
 
 
 def arrow_location(path: str):
@@ -45,38 +42,35 @@ def _open(path: str):
     return fs.open_input_file(inner)
 
 
-def _typed(chunk: pd.DataFrame, schema: StructType, source: str, fmt: str) -> pd.DataFrame:
+def _typed(chunk: pd.DataFrame, schema: StructType, source: str) -> pd.DataFrame:
     lower = {c.lower(): c for c in chunk.columns}
+    missing = [f.name for f in schema.fields if f.name != "source_file" and f.name.lower() not in lower]
+    if missing:
+        raise ValueError(f"{source} lacks {', '.join(missing)}")
     out = {}
     for field in schema.fields:
         if field.name == "source_file":
             out[field.name] = pd.Series([source] * len(chunk), dtype=object)
             continue
-        col = lower.get(field.name.lower())
-        if col is None:
-            out[field.name] = pd.Series([None] * len(chunk), dtype=object)
-        elif isinstance(field.dataType, StringType):
-            values = chunk[col].map(lambda v: v.decode("latin-1") if isinstance(v, bytes) else v)
-            values = values.map(lambda v: None if v is None or (isinstance(v, float) and v != v) else str(v).rstrip())
-            out[field.name] = values.map(lambda v: v if v else None).astype(object)
+        values = chunk[lower[field.name.lower()]]
+        if isinstance(field.dataType, StringType):
+            text = values.astype("string").str.rstrip()
+            out[field.name] = text.mask(text == "").astype(object).where(text.notna() & (text != ""), None)
         else:
-            values = pd.to_numeric(chunk[col], errors="coerce").astype("float64")
-            if fmt == "xport":
-                values = values.mask(values.abs() == _IBM_ZERO_AS_READ, 0.0)
-            out[field.name] = values
+            out[field.name] = pd.to_numeric(values, errors="coerce").astype("float64")
     return pd.DataFrame(out)
 
 
-def _decoder(schema: StructType, fmt: str, encoding: str, chunk_rows: int):
+def _decoder(schema: StructType, encoding: str, chunk_rows: int):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path in batch["path"]:
                 source = posixpath.basename(path)
                 with _open(path) as handle:
-                    reader = pd.read_sas(handle, format=fmt, encoding=encoding, chunksize=chunk_rows)
+                    reader = pd.read_sas(handle, format="sas7bdat", encoding=encoding, chunksize=chunk_rows)
                     with reader:
                         for chunk in reader:
-                            yield _typed(chunk, schema, source, fmt)
+                            yield _typed(chunk, schema, source)
 
     return decode
 
@@ -85,15 +79,14 @@ def decode_sas_files(
     spark: SparkSession,
     paths: Sequence[str],
     schema: StructType,
-    fmt: str = "sas7bdat",
     encoding: str = "ISO-8859-1",
     chunk_rows: int = 50_000,
 ) -> DataFrame:
     """Decode SAS files into a typed DataFrame: one partition (task) per file.
 
     ``schema`` names the wanted variables (matched case-insensitively) with their
-    types; a ``source_file`` field receives the file name. ``fmt`` is
-    ``sas7bdat`` or ``xport``.
+    types; a ``source_file`` field receives the file name. A file that lacks a wanted
+    variable fails the run with an error that names both.
     """
     paths = list(paths)
     if not paths:
@@ -102,7 +95,7 @@ def decode_sas_files(
     # pandas and pyarrow but not this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     listing = spark.createDataFrame([(p,) for p in paths], "path string").repartitionByRange(len(paths), "path")
-    return listing.mapInPandas(_decoder(schema, fmt, encoding, chunk_rows), schema)
+    return listing.mapInPandas(_decoder(schema, encoding, chunk_rows), schema)
 
 
 def sas_schema(columns: Sequence[tuple[str, str]], with_source: bool = True) -> StructType:
@@ -112,8 +105,3 @@ def sas_schema(columns: Sequence[tuple[str, str]], with_source: bool = True) ->
     if with_source:
         fields.append(StructField("source_file", StringType()))
     return StructType(fields)
-
-
-def decoded_file_names(df: DataFrame) -> DataFrame:
-    """Rows per decoded file, for checking that every file was read."""
-    return df.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))

@@ -5,14 +5,12 @@ Arrival rows are read as a file stream in any order. Each admission record
 by a streaming deduplication whose state lives in the checkpoint. The counts
 are a streaming aggregation emitted in update mode; every micro-batch merges
 the changed (port, day) rows into the output table by key, as a new snapshot
-numbered by the batch id. A restart replays an unfinished batch with the same
-id and the same state, so the merge is repeated, never added twice.
-
-No watermark is set by default: a record delivered weeks after its arrival
-day still counts toward that day, and a copy arriving late is still
-recognised. ``dedup_horizon`` (for example ``"400 days"``) bounds the
-deduplication state by the arrival date instead, for feeds whose copies are
-known to arrive within that horizon.
+labelled with the stream and the batch. A restart may repeat the last batch: if
+its snapshot was committed, it is skipped. A table belongs to the checkpoint
+that it was begun with, since the counts go on from the state kept there.
+
+There is no watermark: a record delivered weeks after its arrival day still
+counts toward that day, and a copy arriving late is still recognised.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from portlens.functions.columns import sas_date
 from portlens.operators.cleaning import is_business
 from portlens.session import new_work_dir
 from portlens.streaming.snapshots import SnapshotTable, merge_by_key
-from portlens.streaming.sources import arrival_stream
+from portlens.streaming.sources import arrival_stream, stream_id
 
 DAILY_COUNTS_SCHEMA = StructType([
     StructField("port", StringType()),
@@ -36,7 +34,7 @@ DAILY_COUNTS_SCHEMA = StructType([
 DAILY_KEYS = ("port", "day")
 
 
-def daily_counts_plan(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def daily_counts_plan(stream: DataFrame) -> DataFrame:
     """Streaming plan: distinct records counted per (port, arrival day), business ones apart."""
     records = stream.select(
         "source_file",
@@ -45,14 +43,7 @@ def daily_counts_plan(stream: DataFrame, dedup_horizon: str | None = None) -> Da
         sas_date("arrdate").alias("day"),
         is_business().alias("business"),
     )
-    if dedup_horizon:
-        records = (
-            records.withColumn("_event_time", F.col("day").cast("timestamp"))
-            .withWatermark("_event_time", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["source_file", "cicid"])
-        )
-    else:
-        records = records.dropDuplicates(["source_file", "cicid"])
+    records = records.dropDuplicates(["source_file", "cicid"])
     return records.groupBy("port", "day").agg(
         F.count(F.lit(1)).cast("bigint").alias("arrivals"),
         F.count_if(F.col("business")).cast("bigint").alias("business"),
@@ -66,22 +57,28 @@ def run_daily_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     base_path: str | None = None,
-    dedup_horizon: str | None = None,
 ) -> SnapshotTable:
     """Process every arrival file available under ``source`` and return the kept-current table."""
     table = SnapshotTable(spark, table_root, DAILY_COUNTS_SCHEMA)
+    name = stream_id(checkpoint)
+    if any(not label.startswith(f"{name}-") for label in table.labels()):
+        raise ValueError(f"{table_root} was begun with another checkpoint than {checkpoint}")
 
     def merge_batch(updates: DataFrame, batch_id: int) -> None:
+        label = f"{name}-{batch_id}"
+        if label in table.labels():
+            updates.write.format("noop").mode("overwrite").save()  # the stream's state must still move on
+            return
         # The batch is used twice by the merge; keep it so the stateful part runs once.
         updates = updates.persist()
         try:
-            table.commit(merge_by_key(table.read(), updates, DAILY_KEYS), batch_id, f"batch-{batch_id}")
+            table.commit(merge_by_key(table.read(), updates, DAILY_KEYS), label)
         finally:
             updates.unpersist()
 
     stream = arrival_stream(spark, source, base_path, max_files_per_trigger)
     query = (
-        daily_counts_plan(stream, dedup_horizon)
+        daily_counts_plan(stream)
         .writeStream.outputMode("update")
         .foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint)

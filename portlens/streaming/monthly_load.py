@@ -1,9 +1,7 @@
 """Resumable monthly load: the year's delivery files appended one at a time, each exactly once.
 
-Every file's cleaned rows are written into their own partitions of the
-travellers table (port, then year, then the delivery name) with dynamic
-partition overwrite, so loading a file again replaces exactly what it wrote
-before, and a file's write commits whole or not at all. After each file a row
+Every file's cleaned rows are a load of their own in the travellers table, so
+loading a file again replaces exactly what it wrote before. After each file a row
 is appended to the load log; a restarted load skips the logged files and
 reloads any file whose log row is missing, which at worst rewrites that
 file's own partitions. Readers of the table see the seven traveller columns.
@@ -19,13 +17,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from portlens.functions.columns import delivery_file_names
 from portlens.operators.cleaning import clean_travellers
 from portlens.plans.sql import YEAR_2016_TRAVELLERS_CTE, with_ctes
-from portlens.schemas import TRAVELLERS_COLUMNS, TRAVELLERS_PARTITIONS
 from portlens.session import new_work_dir
 from portlens.sources.arrivals import require_all_months
-from portlens.sources.lake import RERUN, read_travellers, write_partitioned
+from portlens.sources.lake import RERUN, read_travellers, write_travellers
 from portlens.sources.tables import read_arrivals
 
-DELIVERY_COLUMN = "delivery"
 LOAD_LOG_SCHEMA = StructType([StructField("delivery", StringType())])
 
 
@@ -42,8 +38,7 @@ def loaded_deliveries(spark: SparkSession, log_path: str) -> set[str]:
 
 def load_delivery(spark: SparkSession, rows: DataFrame, delivery: str, table_path: str, log_path: str) -> None:
     """Clean one delivery's raw rows, replace its partitions of the table, then log it."""
-    cleaned = clean_travellers(rows).select(*TRAVELLERS_COLUMNS).withColumn(DELIVERY_COLUMN, F.lit(delivery))
-    write_partitioned(cleaned, table_path, (*TRAVELLERS_PARTITIONS, DELIVERY_COLUMN), RERUN)
+    write_travellers(clean_travellers(rows), table_path, delivery, RERUN)
     spark.createDataFrame([(delivery,)], LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 
 
@@ -76,9 +71,15 @@ def load_year(
 
 
 def resume_monthly_load(spark: SparkSession, folder: str, year: int = 2016, root: str | None = None) -> DataFrame:
-    """Load the year's files, stopping after five, then resume; return the table read back."""
+    """Load the year's files, stopping after five, then resume; return the table read back.
+
+    The delivered table is read once and split by file, so that each load reads
+    only its own part.
+    """
     root = (root or new_work_dir(spark, "monthly-load")).rstrip("/")
-    arrivals = read_arrivals(spark, folder)
+    split = f"{root}/_deliveries"
+    read_arrivals(spark, folder).hint("rebalance", "source_file").write.mode("overwrite").partitionBy("source_file").parquet(split)
+    arrivals = spark.read.parquet(split)
     load_year(spark, arrivals, year, f"{root}/travellers", f"{root}/_loaded", stop_after=5)
     load_year(spark, arrivals, year, f"{root}/travellers", f"{root}/_loaded")
     return read_travellers(spark, f"{root}/travellers")

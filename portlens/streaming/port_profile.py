@@ -57,16 +57,15 @@ class PortProfileStore:
             return False
         # The profile log is the commit point: a counts snapshot without a
         # matching profile snapshot is left over from a stopped run and redone.
-        base_version = self.profile.latest_version()
-        version = (base_version or 0) + 1
+        base = self.profile.latest_label()
         delta = delta.select("port", "origin", "n")
-        if base_version is None:
+        if base is None:
             merged = delta
         else:
-            merged = self.counts.read(base_version).unionByName(delta).groupBy("port", "origin").agg(
+            merged = self.counts.read(base).unionByName(delta).groupBy("port", "origin").agg(
                 F.sum("n").alias("n")
             )
-        counts = self.counts.commit(merged.select("port", "origin", F.col("n").cast("bigint")), version, delivery)
+        counts = self.counts.commit(merged.select("port", "origin", F.col("n").cast("bigint")), delivery)
         touched = delta.select("port").distinct()
         refreshed = (
             counts.join(touched, "port", "left_semi")
@@ -76,7 +75,7 @@ class PortProfileStore:
                 herfindahl("n").alias("origins_diversity"),
             )
         )
-        self.profile.commit(merge_by_key(self.profile.read(), refreshed, ["port"]), version, delivery)
+        self.profile.commit(merge_by_key(self.profile.read(), refreshed, ["port"]), delivery)
         return True
 
     def read(self) -> DataFrame:

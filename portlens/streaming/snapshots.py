@@ -1,11 +1,12 @@
 """Small tables kept current by merging updates, with a commit log as the single source of truth.
 
 Plain Parquet has no in-place update, so a kept-current table is stored as
-numbered snapshots (``<root>/v=<n>``) plus an append-only commit log
+snapshots, each in a folder of its own, plus an append-only commit log
 (``<root>/_log``). A snapshot becomes visible only once its log row is
-written, so a run stopped between the two leaves an orphan snapshot that the
-next run overwrites; readers never see a partial update. Each snapshot is
-written and read back, which also cuts the lineage of repeated merges.
+written. A run stopped between the two leaves a folder that no reader sees and
+no later run touches. Every commit carries a label for what it merged, by which
+a restarted writer knows what is done. Each snapshot is written and read back,
+which also cuts the lineage of repeated merges.
 
 Meant for tables bounded by their keys (ports, ports x days), not by the data
 volume that feeds them, and for one writer at a time: the log is read once
@@ -14,17 +15,18 @@ per ``SnapshotTable`` and then kept up to date by its own commits.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 LOG_SCHEMA = StructType([
     StructField("version", LongType()),
     StructField("label", StringType()),
+    StructField("folder", StringType()),
 ])
 
 
@@ -36,55 +38,44 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.log_path = f"{self.root}/_log"
-        self._committed: tuple[int | None, set[str]] | None = None
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
-
-    def _state(self) -> tuple[int | None, set[str]]:
-        if self._committed is None:
-            log = self._log()
-            if log is None:
-                self._committed = (None, set())
-            else:
-                rows = log.groupBy("label").agg(F.max("version").alias("version")).collect()
-                latest = max((r["version"] for r in rows), default=None)
-                self._committed = (latest, {r["label"] for r in rows})
-        return self._committed
-
-    def latest_version(self) -> int | None:
-        """Number of the last committed snapshot, None before the first commit."""
-        return self._state()[0]
+        self._commits: dict[str, tuple[int, str]] | None = None
+
+    def _committed(self) -> dict[str, tuple[int, str]]:
+        """Version and folder of each label's last commit (one short row per commit)."""
+        if self._commits is None:
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).orderBy("version").collect()
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                    raise
+                log = []
+            self._commits = {r["label"]: (r["version"], r["folder"]) for r in log}
+        return self._commits
 
     def labels(self) -> set[str]:
-        """Labels of all committed snapshots (small: one per commit)."""
-        return set(self._state()[1])
-
-    def snapshot_path(self, version: int) -> str:
-        """Folder of snapshot ``version``."""
-        return f"{self.root}/v={version}"
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The committed snapshot (latest by default); empty before the first commit."""
-        version = self.latest_version() if version is None else version
-        if version is None:
+        """Labels of all commits."""
+        return set(self._committed())
+
+    def latest_label(self) -> str | None:
+        """Label of the last commit, None before the first."""
+        commits = self._committed()
+        return max(commits, key=lambda label: commits[label][0], default=None)
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """The snapshot committed as ``label``, by default the last; empty before the first commit."""
+        label = self.latest_label() if label is None else label
+        if label is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
-
-    def commit(self, rows: DataFrame, version: int, label: str) -> DataFrame:
-        """Write ``rows`` as snapshot ``version`` and log it; returns the snapshot as read back."""
-        path = self.snapshot_path(version)
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
-        entry = self.spark.createDataFrame([(version, label)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        latest, labels = self._state()
-        self._committed = (version if latest is None else max(latest, version), labels | {label})
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{self._committed()[label][1]}")
+
+    def commit(self, rows: DataFrame, label: str) -> DataFrame:
+        """Write ``rows`` as a new snapshot and log it; returns the snapshot as read back."""
+        folder = f"snapshot-{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/{folder}")
+        version = 1 + max((v for v, _ in self._committed().values()), default=0)
+        self.spark.createDataFrame([(version, label, folder)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._committed()[label] = (version, folder)
+        return self.read(label)
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):

@@ -5,10 +5,9 @@ build's rules: kept rows are cleaned and appended to the travellers table
 (partitioned by port, then year); rejected business rows go to a quarantine
 table with the first rule they fail. Rows of other visa classes go nowhere.
 
-Both outputs are Spark's file sinks, each with its own checkpoint: a sink
-records every committed micro-batch in its metadata log, readers of the
-folder see only committed files, and a restart resumes after the last
-committed batch, so nothing is lost or doubled.
+Each micro-batch is a load of its own in both tables, named for the stream and
+the batch. A batch that is repeated after a stop replaces what it wrote before,
+so nothing is lost or doubled, and other writers may share the tables.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ from pyspark.sql import functions as F
 
 from portlens.operators.cleaning import is_business, kept_traveller, project_travellers, rejection_reason
 from portlens.plans.sql import TRAVELLERS_CTE, with_ctes
-from portlens.schemas import TRAVELLERS_PARTITIONS
 from portlens.session import new_work_dir
-from portlens.sources.lake import read_travellers
-from portlens.streaming.sources import arrival_stream
+from portlens.sources.lake import LOAD_COLUMN, RERUN, read_travellers, write_travellers
+from portlens.streaming.sources import arrival_stream, stream_id
 
 QUARANTINE_COLUMNS = ("source_file", "cicid", "i94yr", "i94mon", "i94port", "i94cit", "i94bir", "gender", "reason")
 
@@ -51,32 +49,22 @@ def run_travellers_stream(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Load every arrival file available under ``source``; returns when all are committed."""
-    stream = arrival_stream(spark, source, base_path, max_files_per_trigger)
-    travellers = (
-        kept_rows(stream)
-        .writeStream.format("parquet")
-        .partitionBy(*TRAVELLERS_PARTITIONS)
-        .option("path", travellers_path)
-        .option("checkpointLocation", f"{checkpoint_root}/travellers")
-        .trigger(availableNow=True)
-        .start()
-    )
-    quarantine = (
-        rejected_rows(stream)
-        .writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-        .trigger(availableNow=True)
-        .start()
-    )
-    travellers.awaitTermination()
-    quarantine.awaitTermination()
+    stream_name = stream_id(checkpoint_root)
+
+    def load_batch(rows: DataFrame, batch: int) -> None:
+        load = f"{stream_name}-{batch}"
+        write_travellers(kept_rows(rows), travellers_path, load, RERUN)
+        rejected_rows(rows).write.mode("overwrite").parquet(f"{quarantine_path}/{LOAD_COLUMN}={load}")
+
+    arrival_stream(spark, source, base_path, max_files_per_trigger).writeStream.foreachBatch(load_batch).option(
+        "checkpointLocation", checkpoint_root
+    ).trigger(availableNow=True).start().awaitTermination()
 
 
 def stream_travellers_to_lake(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the delivered arrivals into the travellers table and quarantine; return the table.
 
-    The load is started twice from the same checkpoints, the second start
+    The load is started twice from the same checkpoint, the second start
     standing for a restart: it finds nothing new and writes nothing.
     """
     root = root or new_work_dir(spark, "stream-lake")

@@ -21,7 +21,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def norm(value, places: int = 6):
     if isinstance(value, float):
         if math.isnan(value):
-            return None
+            return "NaN"  # unlike NULL
         return round(value, places) + 0.0
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, places) for v in value)

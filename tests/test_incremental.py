@@ -5,14 +5,17 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck
 from portlens.operators.cleaning import clean_travellers
 from portlens.plans import lake_jobs
 from portlens.schemas import INVALID_ORIGIN_CODES
-from portlens.sources.lake import RERUN, read_travellers, write_partitioned
+from portlens.plans.audits import late_row_lags
+from portlens.sources.lake import RERUN, read_travellers, write_table, write_travellers
 from portlens.sources.tables import read_arrivals
+from portlens.streaming.snapshots import SnapshotTable
 from portlens.streaming import daily_counts, monthly_load, port_profile, travellers
 
 
@@ -36,8 +39,7 @@ def test_resumed_monthly_load_equals_one_build(spark, data_root, tmp_path):
     assert monthly_load.load_year(spark, arrivals, 2016, table, log, stop_after=4) == 4
     # A stop after the fifth file's data but before its log row: it is reloaded, not doubled.
     fifth = "i94_may16_sub.sas7bdat"
-    rows = clean_travellers(arrivals.where(F.col("source_file") == fifth)).withColumn("delivery", F.lit(fifth))
-    write_partitioned(rows, table, ("port", "year", "delivery"), RERUN)
+    write_travellers(clean_travellers(arrivals.where(F.col("source_file") == fifth)), table, fifth, RERUN)
     assert monthly_load.load_year(spark, arrivals, 2016, table, log) == 8
     assert monthly_load.load_year(spark, arrivals, 2016, table, log) == 0
     expected = duck(folder).sql(lake_jobs.BUILD_TRAVELLERS_SQL).fetchall()
@@ -87,10 +89,59 @@ def test_streamed_load_and_counts_survive_restart(spark, data_root, tmp_path):
     assert_same_rows(table.read().collect(), con.sql(daily_counts.DAILY_COUNTS_SQL).fetchall())
 
 
-def test_daily_counts_with_a_dedup_horizon(spark, data_root, tmp_path):
+def test_daily_counts_survive_a_stop_right_after_a_commit(spark, data_root, tmp_path, monkeypatch):
     folder = str(data_root / "sf0.001")
-    source = _split_into_files(spark, folder, str(tmp_path / "in"), pieces=3)
-    table = daily_counts.run_daily_counts(
-        spark, source, str(tmp_path / "daily"), str(tmp_path / "ck"), dedup_horizon="400 days"
-    )
-    assert_same_rows(table.read().collect(), duck(folder).sql(daily_counts.DAILY_COUNTS_SQL).fetchall())
+    source = _split_into_files(spark, folder, str(tmp_path / "in"))
+    run = lambda **more: daily_counts.run_daily_counts(spark, source, str(tmp_path / "daily"), str(tmp_path / "ck"), **more)
+    commit = SnapshotTable.commit
+
+    def stop_after_second(self, rows, label):
+        commit(self, rows, label)
+        if label.endswith("-1"):
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(SnapshotTable, "commit", stop_after_second)
+        with pytest.raises(Exception, match="stopped"):
+            run(max_files_per_trigger=2)
+    assert_same_rows(run().read().collect(), duck(folder).sql(daily_counts.DAILY_COUNTS_SQL).fetchall())
+    with pytest.raises(ValueError, match="another checkpoint"):
+        daily_counts.run_daily_counts(spark, source, str(tmp_path / "daily"), str(tmp_path / "other"))
+
+
+def test_all_writers_share_the_travellers_table(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    arrivals, table = read_arrivals(spark, folder), str(tmp_path / "t")
+    rows = lambda: read_travellers(spark, table).count()
+    lake_jobs.write_yearly_travellers(arrivals, 2016, table)
+    year = rows()
+    # The next year's files, made up from the same rows: January's hold some of 2016.
+    later = arrivals.withColumns({"source_file": F.replace("source_file", F.lit("16_"), F.lit("17_")), "i94yr": F.col("i94yr") + F.when(F.col("i94yr") == 2016, 1).otherwise(1)})
+    for _ in range(2):
+        lake_jobs.write_yearly_travellers(later, 2017, table, RERUN)
+        assert rows() == 2 * year
+    source = _split_into_files(spark, folder, str(tmp_path / "in"))
+    travellers.run_travellers_stream(spark, source, table, str(tmp_path / "q"), str(tmp_path / "ck"), max_files_per_trigger=2)
+    streamed = duck(folder).sql(f"SELECT count(*) FROM ({travellers.STREAMED_TRAVELLERS_SQL})").fetchall()[0][0]
+    assert rows() == 2 * year + streamed
+    monthly_load.load_year(spark, arrivals, 2016, table, str(tmp_path / "log"))
+    assert rows() == 3 * year + streamed
+    lake_jobs.write_yearly_travellers(arrivals, 2016, table)
+    assert rows() == 4 * year + streamed
+
+
+def test_failed_replacement_of_a_dimension_keeps_the_old_rows(spark, tmp_path):
+    path = str(tmp_path / "cities")
+    write_table(spark.range(100), path, RERUN)
+    failing = spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("broken"))).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        write_table(failing, path, RERUN)
+    assert spark.read.parquet(path).count() == 100
+    write_table(spark.range(7), path, RERUN)
+    assert spark.read.parquet(path).count() == 7
+
+
+def test_unreadable_date_gives_no_lag(spark, data_root):
+    arrivals = read_arrivals(spark, str(data_root / "sf0.001"))
+    lags = late_row_lags(arrivals.withColumn("dtadfile", F.lit("2016-99-99"))).collect()  # made up for the test
+    assert lags and all(r["lag_weeks"] is None for r in lags)

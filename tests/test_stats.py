@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from portlens.operators.stats import (
     correlation_matrix,
-    distinct_count_with_null,
     herfindahl,
     lower_median,
     top_k,
@@ -56,12 +55,6 @@ def test_lower_median_matches_sorting(spark, values):
     assert got == sorted(values)[math.ceil(len(values) / 2) - 1]
 
 
-def test_distinct_count_counts_null_once(spark):
-    df = spark.createDataFrame([(1,), (None,), (None,)], "v int")
-    row = distinct_count_with_null(df, "v").first()
-    assert (row["n_rows"], row["n_distinct"]) == (3, 2)
-
-
 def test_correlation_undefined_cases(spark):
     constant = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, 5.0)], "x double, y double")
     m = {(r[0], r[1]): r[2] for r in correlation_matrix(constant, ["x", "y"]).collect()}
@@ -98,3 +91,9 @@ def test_top_k_per_group(spark):
     df = spark.createDataFrame([("p", o, n) for o, n in [(1, 5), (2, 9), (3, 5), (4, 1)]], "g string, o int, n int")
     rows = top_k_per_group(df, ["g"], 2, [F.desc("n"), F.asc("o")]).orderBy("rank").collect()
     assert [(r["rank"], r["o"]) for r in rows] == [(1, 2), (2, 1)]
+
+
+def test_correlation_of_constant_columns_in_many_partitions_is_null(spark):
+    for value in (0.1, 1 / 3, 37.7, 1e9 + 0.1):
+        rows = spark.range(5000, numPartitions=13).select(F.lit(value).alias("x"), F.rand(1).alias("y"))
+        assert [r[2] for r in correlation_matrix(rows, ["x", "y"]).collect()] == [1.0, None, None, 1.0]
