@@ -29,21 +29,21 @@ def travellers(spark, data_root):
 def test_append_twice_doubles_and_rerun_does_not(spark, travellers, tmp_path):
     once = _bag(travellers)
     appended = str(tmp_path / "appended")
-    write_travellers(travellers, appended, APPEND)
-    write_travellers(travellers, appended, APPEND)
+    write_travellers(travellers, appended, "all", APPEND)
+    write_travellers(travellers, appended, "all", APPEND)
     assert _bag(read_travellers(spark, appended)) == Counter({k: 2 * v for k, v in once.items()})
 
     rerun = str(tmp_path / "rerun")
-    write_travellers(travellers.where(F.col("month") <= 6), rerun, RERUN)
-    write_travellers(travellers, rerun, RERUN)
+    write_travellers(travellers.where(F.col("month") <= 6), rerun, "all", RERUN)
+    write_travellers(travellers, rerun, "all", RERUN)
     assert _bag(read_travellers(spark, rerun)) == once
 
 
 def test_create_once_refuses_second_write(spark, travellers, tmp_path):
     path = str(tmp_path / "created")
-    write_travellers(travellers, path, CREATE)
+    write_travellers(travellers, path, "all", CREATE)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
-        write_travellers(travellers, path, CREATE)
+        write_travellers(travellers, path, "all", CREATE)
     assert _bag(read_travellers(spark, path)) == _bag(travellers)
 
 
@@ -51,7 +51,7 @@ def test_partition_values_keep_their_text(spark, tmp_path):
     rows = [(1, 2016, 1, "007", 101, 30, "M"), (2, 2016, 1, "012", 102, 40, None), (3, 2016, 2, None, 103, 50, "F")]
     df = spark.createDataFrame(rows, TRAVELLERS_SCHEMA)
     path = str(tmp_path / "codes")
-    write_travellers(df, path, CREATE)
+    write_travellers(df, path, "all", CREATE)
     back = read_travellers(spark, path)
     assert back.schema == TRAVELLERS_SCHEMA
     assert sorted(back.collect(), key=lambda r: r["cicid"]) == sorted(df.collect(), key=lambda r: r["cicid"])
@@ -59,7 +59,7 @@ def test_partition_values_keep_their_text(spark, tmp_path):
 
 def test_port_and_year_filters_prune_folders(spark, travellers, tmp_path):
     path = str(tmp_path / "pruned")
-    write_travellers(travellers, path, CREATE)
+    write_travellers(travellers, path, "all", CREATE)
     port = lake_jobs.busiest_port(travellers)
     selected = lake_jobs.travellers_of(spark, path, port, 2016)
     plan = selected._jdf.queryExecution().executedPlan().toString()
