@@ -178,24 +178,25 @@ def similar_documents(docs: DataFrame, percent: int = 80, run: int = 5, id_colum
             sums = np.zeros((2, batch.num_rows), np.uint64)
             for k in range(2):
                 np.add.at(sums[k], owner, mix(tokens + np.uint64(k)))
-            hashes, owners = parts.hashes(tokens, bounds)
-            at = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(bounds)), *[pa.array(s.view(np.int64)) for s in sums], pa.ListArray.from_arrays(pa.array(at), pa.array(hashes.view(np.int64)))],
-                ["id", "size", "key1", "key2", "parts"],
-            )
-
-    signed = docs.mapInArrow(sign, "id bigint, size bigint, key1 bigint, key2 bigint, parts array<bigint>").checkpoint()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(bounds)), *[pa.array(s.view(np.int64)) for s in sums]], ["id", "size", "key1", "key2"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            hashes, owners = parts.hashes(*token_sets(batch.column(1), run))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), pa.array(hashes.view(np.int64))], ["id", "part"])
+
+    signed = docs.mapInArrow(sign, "id bigint, size bigint, key1 bigint, key2 bigint").checkpoint()
     key = ["size", "key1", "key2"]
     # Equal sets: the document with the smallest id stands for all.
-    first = signed.where("size > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min(F.struct("id", "parts")).alias("first")).select(*key, "first.id", "first.parts").checkpoint()
-    shared = first.select("id", F.explode("parts").alias("part"))
+    first = signed.where("size > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min("id").alias("id")).checkpoint()
+    # Dealt by part once, for both the count and the join below: this is the largest shuffle.
+    shared = docs.where("id IS NOT NULL").mapInArrow(deal, "id bigint, part bigint").repartition("part")
     hubs = shared.groupBy("part").agg(F.min("id").alias("v"), F.max("id").alias("last")).where("v < last")
     clusters = components(shared.join(hubs, "part").select(F.col("id").alias("u"), "v"))
     labels = components(link_clusters(docs, clusters.join(first.select("id", "size"), "id"), percent, run))
-    named = first.drop("parts").join(labels, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
+    named = first.join(labels, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
     return (
-        signed.drop("parts").join(named, key, "left")
+        signed.join(named, key, "left")
         .select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
     )
 
