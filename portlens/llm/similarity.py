@@ -24,8 +24,6 @@ from portlens.llm.components import components
 from portlens.llm.word_arrays import mix, small_batches, split_words
 from portlens.session import shared_dir
 
-#: Parts that two similar sets share at least. With three, hardly any set has so many empty ones.
-SHARED_PARTS = 3
 #: Sets in one group of the matrix, and tokens that one task compares at a time.
 GROUP_SETS = 32
 TASK_TOKENS = 2_000_000
@@ -58,10 +56,15 @@ class Parts:
     def level(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.edges, sizes, "right") - 1
 
-    def count(self, level: np.ndarray) -> np.ndarray:
-        """Most tokens in which two linked sets of this level differ, and the parts that stay equal."""
-        largest = self.edges[level + 1] - 1
-        return largest * (100 - self.percent) // self.percent + SHARED_PARTS
+    def count(self, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Parts at a level, and how many of them two linked sets share at least.
+
+        That is the parts less the most tokens in which such sets differ. It is
+        more than the parts that a set of the level leaves empty, but for rare ones.
+        """
+        differ = (self.edges[level + 1] - 1) * (100 - self.percent) // self.percent
+        shared = 4 + 3 * differ // 10
+        return differ + shared, shared
 
     def hashes(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Part hashes of all sets in a row, and the set of each."""
@@ -72,7 +75,7 @@ class Parts:
             sets = np.flatnonzero(chosen)
             if not len(sets):
                 continue
-            parts = self.count(level[sets])
+            parts, shared = self.count(level[sets])
             at = np.concatenate([[0], np.cumsum(parts)])
             n = sizes[sets]
             total = np.concatenate([[0], np.cumsum(n)])
@@ -87,17 +90,10 @@ class Parts:
             named = mix(sums + mix(label))
             out.append(named[filled])
             owners.append(owner[filled])
-            # Sets so uneven that all parts they share may be empty: those empty parts are what they share.
+            # Sets with so many empty parts may share those alone: all such sets of a level meet.
             empty = np.bincount(np.repeat(np.arange(len(sets)), parts), ~filled, len(sets))
-            for i in np.flatnonzero(empty >= SHARED_PARTS):
-                names = mix(label[at[i] : at[i + 1]][~filled[at[i] : at[i + 1]]])
-                runs = names[np.arange(len(names) - SHARED_PARTS + 1)[:, None] + np.arange(SHARED_PARTS)] if len(names) == SHARED_PARTS else None
-                if runs is None:
-                    from itertools import combinations
-
-                    runs = np.array(list(combinations(names.tolist(), SHARED_PARTS)), np.uint64)
-                out.append(mix(runs.sum(axis=1, dtype=np.uint64)))
-                owners.append(np.full(len(runs), sets[i]))
+            out.append(mix(level[sets[empty >= shared]].astype(np.uint64)))
+            owners.append(sets[empty >= shared])
         if not out:
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
         owners = np.concatenate(owners)

@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes hashed at a time: bounds working memory to about 25 times this.
-SEGMENT_BYTES = 1 << 22
+#: Bytes of text worked on at a time: bounds working memory to some 50 times this.
+SEGMENT_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
