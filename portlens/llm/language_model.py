@@ -10,7 +10,8 @@ once from left to right adds up the logarithms.
 The automaton of a large corpus fits nowhere, but a block of documents can only
 visit states and arcs for its own words. Each block sends its distinct words and
 pairs with their training counts to shards; shards add up the counts and answer
-each block. All of it travels as arrays of hashes, not as a row per word.
+each block in the order in which it asked. All of it travels as arrays, not as
+a row per word.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portlens.llm.word_arrays import mix, split_words
-from portlens.session import shared_dir
+from portlens.session import new_work_dir
 
 #: Text bytes in a block, on average; a shard gets about as many hashes as two blocks have words.
 BLOCK_BYTES = 8 << 20
@@ -60,31 +61,43 @@ def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[starts], *[np.add.reduceat(v[order], starts, dtype=v.dtype) for v in values]
 
 
-def _rows(kind: int, block: int, keys: np.ndarray, values: np.ndarray, shard: np.ndarray, shards: int) -> Iterator[tuple]:
-    """Keys dealt to shards, one row for each."""
+def _deal(keys: np.ndarray, kind: int, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places of its keys; the same keys are always dealt alike."""
+    shard = (keys >> _HALF if kind == WORD else mix(keys)) % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
     at = np.searchsorted(shard[order], np.arange(shards + 1))
     for s in np.flatnonzero(np.diff(at)).tolist():
-        chosen = order[at[s] : at[s + 1]]
-        yield kind, s, block, keys[chosen].tobytes(), values[chosen].tobytes()
+        yield s, order[at[s] : at[s + 1]]
 
 
-_SCHEMA = "kind int, shard int, block int, keys binary, counts binary, tokens bigint"
-_ARROW = pa.schema([("kind", pa.int32()), ("shard", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("tokens", pa.int64())])
-WORD, PAIR = 0, 1
+#: Rows of distinct words and pairs with counts, of what arcs cover for each first word, and of a shard's sums.
+WORD, PAIR, COVERED, SUMS = range(4)
+_SCHEMA = "kind int, shard int, block int, keys binary, values binary"
+_ARROW = pa.schema([("kind", pa.int32()), ("shard", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())])
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """First bytes of all numbers, then their second bytes, and so on: small or ordered numbers then compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes() if len(numbers) else b""
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind)[:, 0] if data else np.zeros(0, kind)
 
 
 def _table(rows: list[tuple]) -> pa.Table:
-    return pa.table([pa.array([r[k] if k < len(r) else None for r in rows], f.type) for k, f in enumerate(_ARROW)], schema=_ARROW)
+    if not rows:
+        return _ARROW.empty_table()
+    plain = lambda x: pack(x) if isinstance(x, np.ndarray) else x
+    return pa.table([pa.array(map(plain, column), f.type) for column, f in zip(zip(*rows, strict=True), _ARROW, strict=True)], schema=_ARROW)
 
 
-def _unpack(table: pa.Table, kinds: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All keys and counts of a table's rows, the row of each, and the rows' blocks."""
-    keys = [np.frombuffer(b, np.uint64) for b in table["keys"].to_pylist()]
-    counts = [np.frombuffer(b, kinds) for b in table["counts"].to_pylist()]
-    rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    none = np.zeros(0, np.uint64)
-    return np.concatenate([none, *keys]), np.concatenate([none.astype(kinds), *counts]), rows, table["block"].to_numpy()
+def _arrays(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
+    return [unpack(b, kind) for b in table[column].to_pylist()]
+
+
+def _joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *arrays])
 
 
 class BackoffAutomaton:
@@ -126,81 +139,77 @@ def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id"
     Repeated rows count and are scored each time. An empty table gives no rows;
     columns that neither name nor ``training`` needs are not read.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    work = new_work_dir(spark, "language-model")
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks = shards = 1 + size // BLOCK_BYTES
     docs = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
+    def keep(table: DataFrame, name: str) -> DataFrame:
+        table.write.option("compression", "zstd").parquet(f"{work}/{name}")
+        return spark.read.schema(_SCHEMA).parquet(f"{work}/{name}")
+
     def count(table: pa.Table) -> pa.Table:
         tokens, bounds = token_hashes(table["text"].combine_chunks())
-        trained = np.repeat(table["training"].to_numpy(), np.diff(bounds)).astype(np.uint32)
-        block = table["block"][0].as_py()
-        words, counts = sum_by_key(tokens, trained)
-        rows = [*_rows(WORD, block, words, counts, (words >> _HALF) % np.uint64(shards), shards)]
-        pairs = pair_hashes(tokens, bounds)
-        pairs, counts = sum_by_key(pairs[pairs > 0], trained[pairs > 0])
-        return _table(rows + [*_rows(PAIR, block, pairs, counts, mix(pairs) % np.uint64(shards), shards)])
+        trained = np.repeat(table["training"].to_numpy(), np.diff(bounds)).astype(np.int64)
+        pairs, block = pair_hashes(tokens, bounds), table["block"][0].as_py()
+        found = (WORD, *sum_by_key(tokens, trained)), (PAIR, *sum_by_key(pairs[pairs > 0], trained[pairs > 0]))
+        return _table([(kind, s, block, keys[at], counts[at]) for kind, keys, counts in found for s, at in _deal(keys, kind, shards)])
 
-    counts = docs.groupBy("block").applyInArrow(count, _SCHEMA).checkpoint()
-
-    def add_pairs(table: pa.Table) -> pa.Table:
-        keys, counts, rows, block = _unpack(table, np.uint32)
-        distinct, total = sum_by_key(keys, counts.astype(np.int64))
-        total = total[np.searchsorted(distinct, keys)]
-        out = []
-        for row in range(len(block)):
-            here = slice(*np.searchsorted(rows, [row, row + 1]))
-            frequent = total[here] >= LEAST_PAIR
-            if frequent.any():
-                out.append((PAIR, -1, int(block[row]), keys[here][frequent].tobytes(), total[here][frequent].astype(np.uint32).tobytes()))
-        # What the arcs of each first word cover, for that word's shard.
-        first, place = np.unique(keys, return_index=True)
-        frequent = total[place] >= LEAST_PAIR
-        first, covered = sum_by_key(first[frequent] >> _HALF, total[place][frequent] - DISCOUNT)
-        return _table(out + [*_rows(WORD, -1, first, covered, first % np.uint64(shards), shards)])
-
-    pairs = counts.where(F.col("kind") == PAIR).groupBy("shard").applyInArrow(add_pairs, _SCHEMA).checkpoint()
-
-    def add_words(words: pa.Table, covered: pa.Table) -> pa.Table:
-        keys, counts, rows, block = _unpack(words, np.uint32)
-        distinct, total = sum_by_key(keys, counts.astype(np.int64))
-        first, cover = sum_by_key(*_unpack(covered, np.float64)[:2])
-        half = distinct >> _HALF
-        share = np.zeros(len(distinct))
-        if len(first):
-            at = np.minimum(np.searchsorted(first, half), len(first) - 1)
-            share = np.where(first[at] == half, cover[at], 0.0)
-        # Words whose hashes agree in the first half share a state's weight.
-        known, together = sum_by_key(half, total)
-        share = np.minimum(share / np.maximum(together[np.searchsorted(known, half)], 1), 1.0)
-        found = np.searchsorted(distinct, keys)
-        answer = np.stack([total[found].astype(np.float64), share[found]], axis=1)
+    def add(table: pa.Table) -> pa.Table:
+        """Answer each block's pairs in the order in which it sent them; words come later."""
         out = []
-        for row in range(len(block)):
-            here = slice(*np.searchsorted(rows, [row, row + 1]))
-            out.append((WORD, -1, int(block[row]), keys[here].tobytes(), answer[here].tobytes()))
-        out.append((WORD, int((total > 0).sum()), -1, b"", b"", int(total.sum())))
+        for kind in (WORD, PAIR):
+            rows = table.filter(pa.compute.equal(table["kind"], kind))
+            sent, shard = _arrays(rows, "keys", np.uint64), table["shard"][0].as_py()
+            keys, total = sum_by_key(_joined(sent, np.uint64), _joined(_arrays(rows, "values", np.int64), np.int64))
+            if kind == PAIR:
+                total[total < LEAST_PAIR] = 0
+                arcs = total > 0
+                # What the arcs of each first word cover, for that word's shard.
+                first, covered = sum_by_key(keys[arcs] >> _HALF, total[arcs] - DISCOUNT)
+                out += [(COVERED, s, -1, first[at], covered[at]) for s, at in _deal(first << _HALF, WORD, shards)]
+            for own, block in zip(sent, rows["block"].to_pylist(), strict=True):
+                out.append((kind, shard, block, own if kind == WORD else b"", total[np.searchsorted(keys, own)]))
         return _table(out)
 
-    words = (
-        counts.where(F.col("kind") == WORD).groupBy("shard")
-        .cogroup(pairs.where(F.col("kind") == WORD).groupBy("shard")).applyInArrow(add_words, _SCHEMA).checkpoint()
-    )
+    # Pairs are the bulk: they travel to their shard once, and only their counts come back.
+    added = keep(docs.groupBy("block").applyInArrow(count, _SCHEMA).groupBy("shard").applyInArrow(add, _SCHEMA), "counts")
+
+    def weigh(table: pa.Table) -> pa.Table:
+        """Answer each block's words with their count and the share of it that arcs cover."""
+        rows, arcs = (table.filter(pa.compute.equal(table["kind"], kind)) for kind in (WORD, COVERED))
+        sent = _arrays(rows, "keys", np.uint64)
+        words, place = np.unique(_joined(sent, np.uint64), return_index=True)
+        total = _joined(_arrays(rows, "values", np.int64), np.int64)[place]
+        first, covered = sum_by_key(_joined(_arrays(arcs, "keys", np.uint64), np.uint64), _joined(_arrays(arcs, "values", np.float64), np.float64))
+        # Words whose hashes agree in the first half share a state's weight.
+        half, together = sum_by_key(words >> _HALF, total)
+        share = np.zeros(len(half))
+        share[np.searchsorted(half, first)] = covered
+        share = np.minimum(share / np.maximum(together, 1), 1.0)[np.searchsorted(half, words >> _HALF)]
+        answer, shard = np.stack([total.astype(np.float64), share]), table["shard"][0].as_py()
+        out = [(WORD, shard, block, b"", answer[:, np.searchsorted(words, own)].ravel()) for own, block in zip(sent, rows["block"].to_pylist(), strict=True)]
+        return _table([*out, (SUMS, shard, -1, f"{total.sum()} {(total > 0).sum()}".encode(), b"")])
+
+    words = keep(added.where(F.col("kind") != PAIR).groupBy("shard").applyInArrow(weigh, _SCHEMA), "words")
     # One row per shard has its training tokens and distinct training words.
-    sums = words.where("block = -1").agg(F.sum("tokens"), F.sum("shard")).first()
-    total, distinct = (int(x or 0) for x in sums)
-    answers = words.where("block >= 0").union(pairs.where(F.col("kind") == PAIR))
+    number = lambda k: F.sum(F.split(F.col("keys").cast("string"), " ")[k].cast("long"))
+    sums = words.where(F.col("kind") == SUMS).agg(number(0), number(1)).first()
+    total, distinct = (x or 0 for x in sums)
+    answers = words.where(F.col("kind") == WORD).union(added.where(F.col("kind") == PAIR)).drop("keys")
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        own = answers.filter(pa.compute.equal(answers["kind"], WORD))
-        keys = np.concatenate([np.frombuffer(b, np.uint64) for b in own["keys"].to_pylist()])
-        values = np.concatenate([np.frombuffer(b, np.float64).reshape(-1, 2) for b in own["counts"].to_pylist()])
-        order = np.argsort(keys)
-        arcs, arc_counts, _, _ = _unpack(answers.filter(pa.compute.equal(answers["kind"], PAIR)), np.uint32)
-        by_arc = np.argsort(arcs)
-        model = BackoffAutomaton(keys[order], values[order, 0], values[order, 1], arcs[by_arc], arc_counts[by_arc], total, distinct)
         tokens, bounds = token_hashes(texts["text"].combine_chunks())
+        pairs = pair_hashes(tokens, bounds)
+        asked = {WORD: np.unique(tokens), PAIR: np.unique(pairs[pairs > 0])}
+        found = {WORD: np.zeros((2, len(asked[WORD]))), PAIR: np.zeros((1, len(asked[PAIR])), np.int64)}
+        sent = {(kind, s): at for kind, keys in asked.items() for s, at in _deal(keys, kind, shards)}
+        for kind, shard, values in zip(*(answers[c].to_pylist() for c in ("kind", "shard", "values")), strict=True):
+            found[kind][:, sent[kind, shard]] = unpack(values, found[kind].dtype).reshape(len(found[kind]), -1)
+        arcs = found[PAIR][0] > 0
+        model = BackoffAutomaton(asked[WORD], *found[WORD], asked[PAIR][arcs], found[PAIR][0][arcs], total, distinct)
         known, base, full = model.read(tokens, bounds)
         held_out = pa.compute.invert(texts["training"])
         return pa.table([texts["id"], held_out, np.diff(bounds), known, np.full(len(known), total), base, full], names)
