@@ -2,8 +2,10 @@
 
 1. Equal sets count once. Each remaining set is dealt into parts by token hash,
    a few more than the tokens in which two similar sets may differ. Some parts
-   are then equal, so similar sets share a part's hash. Whatever such hashes
-   connect forms a cluster; no link leaves a cluster.
+   are then equal, so similar sets share a part's hash. As they share several,
+   each set can do without its most frequent ones, which passages that many
+   documents hold bring about. Whatever the other hashes connect forms a
+   cluster; no link leaves a cluster.
 2. Within a cluster, similar sets sit together in groups, and a token-group
    matrix holds which tokens occur in each group. A set's overlap with a group's
    tokens bounds its overlap with each member. Only groups within the bound, and
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portlens.llm.components import components
@@ -65,12 +67,17 @@ class Parts:
         shared = 4 + 3 * differ // 10
         return differ + shared, shared
 
-    def hashes(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Part hashes of all sets in a row, and the set of each."""
+    def hashes(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Part hashes of all sets in a row, the set of each, and how many its set can spare.
+
+        What a set can spare counts for each of its two levels alone; it is
+        doubled, and odd for the upper level. Two linked sets have at least one
+        more filled part in common than either can spare.
+        """
         sizes = np.diff(bounds)
         own, top = self.level(sizes), self.level(sizes * 100 // self.percent)
-        out, owners = [], []
-        for level, chosen in ((own, sizes >= self.least), (top, (sizes >= self.least) & (top > own))):
+        out, owners, spare = [], [], []
+        for upper, level, chosen in ((0, own, sizes >= self.least), (1, top, (sizes >= self.least) & (top > own))):
             sets = np.flatnonzero(chosen)
             if not len(sets):
                 continue
@@ -93,11 +100,13 @@ class Parts:
             empty = np.bincount(np.repeat(np.arange(len(sets)), parts), ~filled, len(sets))
             out.append(mix(level[sets[empty >= shared]].astype(np.uint64)))
             owners.append(sets[empty >= shared])
+            extra = 2 * np.maximum(shared - empty.astype(np.int64) - 1, 0) + upper
+            spare += [np.repeat(extra, parts)[filled], extra[empty >= shared]]
         if not out:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         owners = np.concatenate(owners)
         order = np.argsort(owners, kind="stable")
-        return np.concatenate(out)[order], owners[order]
+        return np.concatenate(out)[order], owners[order], np.concatenate(spare)[order]
 
 
 class TokenGroups:
@@ -177,17 +186,20 @@ def similar_documents(docs: DataFrame, percent: int = 80, run: int = 5, id_colum
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            hashes, owners = parts.hashes(*token_sets(batch.column(1), run))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), pa.array(hashes.view(np.int64))], ["id", "part"])
+            hashes, owners, spare = parts.hashes(*token_sets(batch.column(1), run))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), pa.array(hashes.view(np.int64)), pa.array(spare)], ["id", "part", "spare"])
 
     signed = docs.mapInArrow(sign, "id bigint, size bigint, key1 bigint, key2 bigint").checkpoint()
     key = ["size", "key1", "key2"]
     # Equal sets: the document with the smallest id stands for all.
     first = signed.where("size > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min("id").alias("id")).checkpoint()
     # Dealt by part once, for both the count and the join below: this is the largest shuffle.
-    shared = docs.where("id IS NOT NULL").mapInArrow(deal, "id bigint, part bigint").repartition("part")
-    hubs = shared.groupBy("part").agg(F.min("id").alias("v"), F.max("id").alias("last")).where("v < last")
-    clusters = components(shared.join(hubs, "part").select(F.col("id").alias("u"), "v"))
+    shared = docs.where("id IS NOT NULL").mapInArrow(deal, "id bigint, part bigint, spare bigint").repartition("part")
+    several = shared.groupBy("part").agg(F.count("*").alias("n"), F.min("id").alias("v"), F.max("id").alias("last")).where("v < last")
+    frequent_first = Window.partitionBy("id", F.col("spare") % 2).orderBy(F.desc("n"), "part")
+    rare = shared.join(several.select("part", "n"), "part").withColumn("place", F.row_number().over(frequent_first)).where("place > spare DIV 2").select("id", "part").repartition("part")
+    hubs = rare.groupBy("part").agg(F.min("id").alias("v"), F.max("id").alias("last")).where("v < last")
+    clusters = components(rare.join(hubs, "part").select(F.col("id").alias("u"), "v"))
     labels = components(link_clusters(docs, clusters.join(first.select("id", "size"), "id"), percent, run))
     named = first.join(labels, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
     return (
@@ -202,7 +214,8 @@ def link_clusters(docs: DataFrame, clusters: DataFrame, percent: int, run: int)
     A cluster of more than ``TASK_TOKENS`` tokens is dealt into shares, and each
     two shares meet in a task of their own, so that no task grows with it.
     """
-    totals = clusters.groupBy("component").agg(F.ceil(F.sum("size") / TASK_TOKENS).cast("int").alias("shares"))
+    # Copies of a single set have nothing left to compare.
+    totals = clusters.groupBy("component").agg(F.ceil(F.sum("size") / TASK_TOKENS).cast("int").alias("shares"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
     dealt = clusters.join(totals, "component").withColumn("share", F.pmod(F.xxhash64("id"), F.col("shares")).cast("int"))
     tasks = dealt.select(
         "id", "component", "share",
