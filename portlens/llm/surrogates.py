@@ -143,7 +143,7 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str]]] = {
     "name": (rf"\b(?:{_TITLES})\.? (?P<v>[^\W\d_a-z][^\W\d_]+(?: [^\W\d_a-z][^\W\d_]+)?)", _name),
 }
 #: Signs without which a text holds none of a kind, to pass over most texts quickly.
-_HINTS = {"email": re.compile("@"), "ip_address": re.compile(r"\d\.\d"), "card": re.compile(r"\d{4}"), "phone": re.compile(r"\d{3}")}
+_HINTS = {"email": re.compile("@"), "ip_address": re.compile(r"\d\.\d"), "card": re.compile(r"\d{4}"), "phone": re.compile(r"[+(]\d|\d{3}")}
 _PATTERNS = {kind: re.compile(pattern) for kind, (pattern, _) in KINDS.items()}
 
 

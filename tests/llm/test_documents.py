@@ -232,6 +232,13 @@ def test_surrogates(spark):
         assert rows[1].text[r.start : r.start + len(r.surrogate)] == r.surrogate
 
 
+@pytest.mark.parametrize("phone", ["+33 6 12 34 56 78", "(06) 12 34 56 78"])
+def test_phone_numbers_written_in_pairs(phone):
+    # Made-up phone numbers.
+    text, replaced = surrogates.replace_in_text(f"Call {phone} now.", b"key")
+    assert [r["kind"] for r in replaced] == ["phone"] and phone[-11:] not in text
+
+
 def test_surrogates_are_a_permutation_without_fixed_points():
     for sizes in ([10], [10, 10], [5, 21, 10]):
         lists = [[int(k) for k in np.unravel_index(i, sizes)] for i in range(int(np.prod(sizes)))]
