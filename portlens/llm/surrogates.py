@@ -5,7 +5,8 @@ digit stays a digit, a vowel a vowel of its script, a capital a capital. So the
 same value gets the same surrogate in every document, two values never get the
 same one, and none keeps its own, without a table of what was seen. Country
 codes, card check digits, titles and the last letter of names, which often tell
-gender, stay as they fit.
+gender, stay as they fit. A name is known by its title; its words are then
+replaced wherever the same text mentions them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portlens.llm.quality import COMMON_WORDS
 from portlens.llm.word_arrays import small_batches
 
 #: Letters that may stand for each other, by script and sound.
@@ -145,25 +147,41 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str]]] = {
 #: Signs without which a text holds none of a kind, to pass over most texts quickly.
 _HINTS = {"email": re.compile("@"), "ip_address": re.compile(r"\d\.\d"), "card": re.compile(r"\d{4}"), "phone": re.compile(r"[+(]\d|\d{3}")}
 _PATTERNS = {kind: re.compile(pattern) for kind, (pattern, _) in KINDS.items()}
+#: Words that may follow a title without being a name, or be a part of one that says nothing alone.
+_NO_NAMES = {w for words in COMMON_WORDS.values() for w in words}
+
+
+def _bare_names(text: str, titled: list[str]) -> Iterator[re.Match]:
+    """Every mention of the words of ``titled`` names, with or without a title, also in capitals or with a genitive s."""
+    words = {w for name in titled for w in re.findall(r"\w{2,}", name) if w.lower() not in _NO_NAMES}
+    spellings = sorted({x for w in words for x in (w, w.upper(), w.capitalize())}, key=len, reverse=True)
+    return re.finditer(rf"(?<!\w)(?P<v>{'|'.join(spellings)})(?=s?(?!\w))", text) if spellings else iter(())
 
 
 def replace_in_text(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with surrogates, and the kind, place in the new text, surrogate and keyed digest of each."""
     spans: list[tuple[int, int, str]] = []
+    taken = bytearray(len(text))
+
+    def add(matches: Iterator[re.Match], kind: str) -> None:
+        for match in matches:
+            start, end = match.span("v")
+            if not any(taken[start:end]):
+                taken[start:end] = b"\1" * (end - start)
+                spans.append((start, end, kind))
+
     for kind, pattern in _PATTERNS.items():
         if kind in _HINTS and not _HINTS[kind].search(text):
             continue
-        for match in pattern.finditer(text):
-            start, end = match.span("v")
-            if all(end <= s or start >= e for s, e, _ in spans):
-                spans.append((start, end, kind))
+        add(pattern.finditer(text), kind)
+    add(_bare_names(text, [text[s:e] for s, e, kind in spans if kind == "name"]), "name")
     out, done, length, report = [], 0, 0, []
     for start, end, kind in sorted(spans):
         value = text[start:end]
         new = KINDS[kind][1](value, hashlib.blake2b(kind.encode(), key=key[:64]).digest())
         out += [text[done:start], new]
         length += start - done
-        digest = hashlib.blake2b(f"{kind} {value.lower() if kind == 'email' else value}".encode(), key=key[:64], digest_size=12).hexdigest()
+        digest = hashlib.blake2b(f"{kind} {value.lower() if kind in ('email', 'name') else value}".encode(), key=key[:64], digest_size=12).hexdigest()
         report.append({"kind": kind, "start": length, "surrogate": new, "value_digest": digest})
         length += len(new)
         done = end

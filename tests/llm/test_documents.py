@@ -239,6 +239,16 @@ def test_phone_numbers_written_in_pairs(phone):
     assert [r["kind"] for r in replaced] == ["phone"] and phone[-11:] not in text
 
 
+def test_names_get_the_same_surrogate_without_their_title():
+    # Made-up names.
+    text, replaced = surrogates.replace_in_text("Schmidt rang. Mrs. Anna Schmidt called. Schmidt said: Anna, SCHMIDT and Schmidts car. Schmidtke and the anna stay.", b"key")
+    first, last = next(r["surrogate"] for r in replaced if " " in r["surrogate"]).split()
+    assert text == f"{last} rang. Mrs. {first} {last} called. {last} said: {first}, {last.upper()} and {last}s car. Schmidtke and the anna stay."
+    assert "Schmidt" != last and len({r["value_digest"] for r in replaced}) == 3
+    text, _ = surrogates.replace_in_text("Do not Miss The Show. The end.", b"key")
+    assert text.endswith(". The end.")
+
+
 def test_surrogates_are_a_permutation_without_fixed_points():
     for sizes in ([10], [10, 10], [5, 21, 10]):
         lists = [[int(k) for k in np.unravel_index(i, sizes)] for i in range(int(np.prod(sizes)))]
