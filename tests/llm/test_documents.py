@@ -136,6 +136,27 @@ def test_passages_cover_what_documents_share(docs, by_id):
     assert all(len(words_of(left.get(i))) == len(words_of(by_id[i])) - len(c) for i, c in covered.items())
 
 
+@pytest.mark.parametrize(("changes", "parts", "least"), [
+    (6, [], 0.97), (9, [], 0.97), (12, [], 0.9),
+])
+def test_passages_changed_or_held_in_part_by_earlier_documents(spark, changes, parts, least):
+    """Of 100 passages of 60 words, each in two documents, the later one is found; ``parts`` stand in documents before both."""
+    draw = random.Random(11)
+    some = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    rows, later = [], []
+    for _ in range(100):
+        passage = some(60)
+        copy = list(passage)
+        for k in draw.sample(range(1, 59), changes):
+            copy[k] = some(1)[0]
+        for own in [*(passage[a:b] for a, b in parts), passage, copy]:
+            rows.append((len(rows), " ".join(some(40) + own + some(40))))
+        later.append(len(rows) - 1)
+    found = {r.doc_id: r for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found) <= set(later) and len(found) >= least * len(later)
+    assert all(r.source_id == r.doc_id - 1 and 40 <= r.start_word and r.end_word <= 100 for r in found.values())
+
+
 def test_scores_equal_a_plain_model(docs, by_id):
     got = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 5 != 1).collect()}
     tokens = {i: [*words_of(t), None] for i, t in by_id.items()}
