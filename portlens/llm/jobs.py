@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from portlens.llm.bpe import codec, read_vocabulary
 from portlens.llm.fingerprints import compare_neighbours
 from portlens.llm.language_model import score_documents
+from portlens.llm.long_repeats import remove_long_repeats
 from portlens.llm.packing import pack_documents
 from portlens.llm.passages import shared_passages
 from portlens.llm.quality import judge_quality
@@ -83,6 +84,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return shared_passages(read_documents(spark, folder))
 
 
+def long_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 400 bytes that occur again go, and a checksum of the rest."""
+    cleaned = remove_long_repeats(read_documents(spark, folder))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every text; one document in five is held out of the model, by a checksum of its id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
