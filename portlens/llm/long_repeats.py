@@ -1,9 +1,10 @@
 """Remove long strings that occur more than once in a corpus, with suffix arrays of bounded size.
 
 Every string of ``length`` bytes belongs to its least 16-byte gram (by hash), so
-equal strings meet wherever they stand. Neighbouring strings with the same gram
-travel together as one stretch of text; a task sends a stretch that it sees
-repeatedly only once, with all its places.
+equal strings meet wherever they stand. First only the grams travel; those found
+once are done with. Then neighbouring strings with the same gram travel together
+as one stretch of text, from one of several equal documents; a task sends a
+stretch that it sees repeatedly only once, with all its places.
 
 Stretches with the same gram are then searched for equal strings, in blocks of a
 few MB. A block's suffixes are sorted one bucket (first byte) at a time: by 32
@@ -125,8 +126,23 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Spans (``start``, ``end``) covered by strings that occur again, of rows ``id``, ``mark``, ``text``; they may overlap."""
-    names = ["ids", "marks", "starts"]
+    """Spans (``start``, ``end``) covered by strings that occur again, which may overlap.
+
+    ``texts`` has ``id``, ``text``, and ``mark`` and ``n_bytes``, which tell a text from
+    others. So do the spans, which hold for all documents with that text.
+    """
+    names = ["marks", "sizes", "starts"]
+
+    def find_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            data, at = text_bytes(batch.column(1))
+            new = np.ones(batch.num_rows, bool)
+            for first, _, grams in stretches(data, at, length):
+                rows = np.searchsorted(at, first, "right") - 1
+                begins = new[rows] & (np.diff(rows, prepend=-1) > 0)  # once a document
+                new[rows] = False
+                taken = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), taken.column(0), taken.column(2), taken.column(3), pa.array(begins)], ["gram", "id", "mark", "n_bytes", "begins"])
 
     def as_batch(held: dict[tuple[int, bytes], list[tuple]]) -> pa.RecordBatch:
         bounds = pa.array(np.cumsum([0, *map(len, held.values())]), pa.int32())
@@ -136,15 +152,18 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
-        for batch in small_batches(batches, column=2):
-            data, at = text_bytes(batch.column(2))
-            ids, marks, whole = batch.column(0).to_pylist(), batch.column(1).to_pylist(), memoryview(data)
+        for batch in small_batches(batches):
+            data, at = text_bytes(batch.column(1))
+            marks, sizes, copies = (batch.column(k).to_pylist() for k in ("mark", "n_bytes", "copies"))
+            wanted, whole = np.unique(batch.column("grams").flatten().to_numpy()).view(np.uint64), memoryview(data)
             for first, last, grams in stretches(data, at, length):
+                keep = np.isin(grams, wanted)
+                first, last, grams = first[keep], last[keep], grams[keep]
                 owners = np.searchsorted(at, first, "right") - 1
                 for a, b, gram, row, begin in zip(first.tolist(), last.tolist(), grams.view(np.int64).tolist(), owners.tolist(), at[owners].tolist(), strict=True):
                     places = held.setdefault((gram, bytes(whole[a : b + length])), [])
                     size += 64 if places else b - a + length + 300
-                    places.append((ids[row], marks[row], a - begin))
+                    places += [(marks[row], sizes[row], a - begin)] * min(copies[row], 2)  # a text with copies counts twice
                 if size > HELD_BYTES:
                     yield as_batch(held)
                     held, size = {}, 0
@@ -168,14 +187,19 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield from spans_of(block)
 
     def spans_of(block: list[tuple]) -> Iterator[pa.RecordBatch]:
-        for (text, (ids, marks, starts)), again in zip(block, repeated_starts([b[0] for b in block], length), strict=True):
-            edges = np.diff(again | (len(ids) > 1), prepend=False, append=False).nonzero()[0]
+        for (text, (marks, sizes, starts)), again in zip(block, repeated_starts([b[0] for b in block], length), strict=True):
+            edges = np.diff(again | (len(marks) > 1), prepend=False, append=False).nonzero()[0]
             for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, marks, starts + a, starts + b - 1 + length)], ["id", "mark", "start", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (marks, sizes, starts + a, starts + b - 1 + length)], ["mark", "n_bytes", "start", "end"])
 
-    lists = ", ".join(f"{name} array<bigint>" for name in names)
-    found = texts.select("id", "mark", "text").mapInArrow(cut, f"gram bigint, text binary, {lists}")
-    return found.repartition("gram").sortWithinPartitions("gram").mapInArrow(search, "id bigint, mark bigint, start bigint, end bigint")
+    grams = texts.where(F.col("n_bytes") >= length).select("id", "text", "mark", "n_bytes").mapInArrow(find_grams, "gram bigint, id bigint, mark bigint, n_bytes bigint, begins boolean")
+    several = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    wanted = grams.join(several, "gram").groupBy("mark", "n_bytes").agg(
+        F.min("id").alias("source"), F.greatest(F.count_if("begins"), F.lit(1)).alias("copies"), F.collect_set("gram").alias("grams")
+    )
+    sources = texts.join(wanted, ["mark", "n_bytes"]).where(F.col("id").eqNullSafe(F.col("source")))
+    found = sources.select("id", "text", "mark", "n_bytes", "copies", "grams").mapInArrow(cut, "gram bigint, text binary, " + ", ".join(f"{name} array<bigint>" for name in names))
+    return found.repartition("gram").sortWithinPartitions("gram").mapInArrow(search, "mark bigint, n_bytes bigint, start bigint, end bigint")
 
 
 def remove_long_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -194,11 +218,9 @@ def remove_long_repeats(docs: DataFrame, length: int = 400, id_column: str = "do
     if length < 64:
         raise ValueError("length must be 64 or more")
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    # Rows with the same key have the same text, and so the same spans.
-    docs = docs.withColumns({"key": F.coalesce("id", F.lit(0)), "mark": F.xxhash64("text", F.isnull("id"))})
-    spans = repeated_spans(docs.where(F.octet_length("text") >= length).select(F.col("key").alias("id"), "mark", "text"), length)
-    spans = spans.groupBy(F.col("id").alias("span_id"), F.col("mark").alias("span_mark")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    joined = docs.join(spans, (F.col("key") == F.col("span_id")) & (F.col("mark") == F.col("span_mark")), "left")
+    docs = docs.withColumns({"mark": F.xxhash64("text"), "n_bytes": F.octet_length("text").cast("bigint")})
+    spans = repeated_spans(docs, length).groupBy("mark", "n_bytes").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    joined = docs.join(spans, ["mark", "n_bytes"], "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
