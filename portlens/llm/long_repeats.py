@@ -20,6 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,8 +142,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 rows = np.searchsorted(at, first, "right") - 1
                 begins = new[rows] & (np.diff(rows, prepend=-1) > 0)  # once a document
                 new[rows] = False
-                taken = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), taken.column(0), taken.column(2), taken.column(3), pa.array(begins)], ["gram", "id", "mark", "n_bytes", "begins"])
+                keys = batch.select(["id", "mark", "n_bytes"]).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), *keys.columns, pa.array(begins)], ["gram", "id", "mark", "n_bytes", "begins"])
 
     def as_batch(held: dict[tuple[int, bytes], list[tuple]]) -> pa.RecordBatch:
         bounds = pa.array(np.cumsum([0, *map(len, held.values())]), pa.int32())
@@ -153,6 +154,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
         for batch in small_batches(batches):
+            own, source = batch.column("id"), batch.column("source")
+            batch = batch.filter(pc.fill_null(pc.equal(own, source), pc.is_null(source)))
             data, at = text_bytes(batch.column(1))
             marks, sizes, copies = (batch.column(k).to_pylist() for k in ("mark", "n_bytes", "copies"))
             wanted, whole = np.unique(batch.column("grams").flatten().to_numpy()).view(np.uint64), memoryview(data)
@@ -197,8 +200,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     wanted = grams.join(several, "gram").groupBy("mark", "n_bytes").agg(
         F.min("id").alias("source"), F.greatest(F.count_if("begins"), F.lit(1)).alias("copies"), F.collect_set("gram").alias("grams")
     )
-    sources = texts.join(wanted, ["mark", "n_bytes"]).where(F.col("id").eqNullSafe(F.col("source")))
-    found = sources.select("id", "text", "mark", "n_bytes", "copies", "grams").mapInArrow(cut, "gram bigint, text binary, " + ", ".join(f"{name} array<bigint>" for name in names))
+    # The texts are dealt out as for the last join, which uses the same shuffle again; so `cut` picks the sources.
+    joined = texts.join(wanted, ["mark", "n_bytes"]).select("id", "text", "mark", "n_bytes", "source", "copies", "grams")
+    found = joined.mapInArrow(cut, "gram bigint, text binary, " + ", ".join(f"{name} array<bigint>" for name in names))
     return found.repartition("gram").sortWithinPartitions("gram").mapInArrow(search, "mark bigint, n_bytes bigint, start bigint, end bigint")
 
 
