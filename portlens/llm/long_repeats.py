@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portlens.llm.word_arrays import SEGMENT_BYTES, mix, small_batches, text_bytes
+from portlens.session import shared_dir
 
 GRAM_BYTES = 16
 #: Text that a task holds back to find repeated stretches in, and text sorted at once.
@@ -34,9 +35,19 @@ COVER = np.array([1, 5, 11, 24, 25, 27])  # their differences are all numbers be
 _SHIFT = np.array([[next(d for d in range(PERIOD) if (i + d) % PERIOD in COVER and (j + d) % PERIOD in COVER) for j in range(PERIOD)] for i in range(PERIOD)])
 
 
-def words_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Eight bytes from each place on, as a number that sorts like them."""
-    return np.ndarray(len(data) - 7, ">u8", data, strides=(1,))[places].astype(np.uint64)
+def sorted_by_words(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in order of the 32 bytes from each on, and which of them differ from the one before.
+
+    ``words`` has the eight bytes from each place on, as a number that sorts like them.
+    """
+    for k in (24, 16, 8, 0):
+        places = places[np.argsort(words[places + k], kind="stable")]
+    new = np.ones(len(places), bool)
+    new[1:] = False
+    for k in (0, 8, 16, 24):
+        word = words[places + k]
+        new[1:] |= word[1:] != word[:-1]
+    return places, new
 
 
 def stretches(data: np.ndarray, at: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -64,20 +75,15 @@ def stretches(data: np.ndarray, at: np.ndarray, length: int) -> Iterator[tuple[n
         yield first[inside] + base, last[inside] + base, hashes[least[first[inside]]]
 
 
-def cover_ranks(data: np.ndarray, length: int) -> tuple[np.ndarray, int]:
+def cover_ranks(words: np.ndarray, length: int) -> tuple[np.ndarray, int]:
     """Ranks of the covered positions by the bytes that follow, and by how many: nearly ``length`` less the longest shift."""
     covered = np.zeros(PERIOD, bool)
     covered[COVER] = True
-    places = np.flatnonzero(np.resize(covered, len(data) - 32))
-    order = np.lexsort([words_at(data, places + k) for k in (24, 16, 8, 0)])
-    new = np.zeros(len(places), bool)
-    for k in (0, 8, 16, 24):
-        word = words_at(data, places[order] + k)
-        new[1:] |= word[1:] != word[:-1]
-    ranks, reach = np.zeros(len(data), np.int64), 32
-    ranks[places[order]] = np.cumsum(new)
+    places, new = sorted_by_words(words, np.flatnonzero(np.resize(covered, len(words) - 24)))
+    ranks, reach = np.zeros(len(words), np.int64), 32
+    ranks[places] = np.cumsum(new)
     while step := min(reach, length - PERIOD + 1 - reach) // PERIOD * PERIOD:
-        pairs = (ranks[places] << 32) | ranks[np.minimum(places + step, len(data) - 1)]
+        pairs = (ranks[places] << 32) | ranks[np.minimum(places + step, len(words) - 1)]
         ranks[places] = np.unique(pairs, return_inverse=True)[1]
         reach += step
     return ranks, reach
@@ -86,7 +92,8 @@ def cover_ranks(data: np.ndarray, length: int) -> tuple[np.ndarray, int]:
 def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, which of its strings of ``length`` bytes occur again in any of them."""
     data = np.frombuffer(b"".join(texts) + bytes(length + 2 * PERIOD), np.uint8)
-    ranks, reach = cover_ranks(data, length)
+    words = np.ndarray(len(data) - 7, ">u8", data, strides=(1,)).astype(np.uint64)
+    ranks, reach = cover_ranks(words, length)
     counts = np.array([len(t) - length + 1 for t in texts])
     starts = np.repeat(np.cumsum([0, *map(len, texts[:-1])]) - np.cumsum([0, *counts[:-1]]), counts) + np.arange(counts.sum())
     again = np.zeros(len(data), bool)
@@ -97,18 +104,15 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
         side = np.sign(ranks[own + shift] - ranks[other + shift])
         tied = np.flatnonzero((side == 0) & (own != other))
         for k in range(length - (length - reach + 7) // 8 * 8, length, 8):
-            a, b = words_at(data, own[tied] + k), words_at(data, other[tied] + k)
+            a, b = words[own[tied] + k], words[other[tied] + k]
             side[tied] = (a > b).astype(np.int64) - (a < b)
             tied = tied[a == b]
         return side
 
     by_byte = starts[np.argsort(data[starts], kind="stable")]
     for bucket in np.split(by_byte, np.flatnonzero(np.diff(data[by_byte])) + 1):
-        keys = [words_at(data, bucket + k) for k in (24, 16, 8, 0)]
-        order = np.lexsort(keys)
-        new = np.ones(len(bucket), bool)
-        new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
-        group, suffix = np.cumsum(new) - 1, bucket[order]
+        suffix, new = sorted_by_words(words, bucket)
+        group = np.cumsum(new) - 1
         while len(suffix):  # quicksort of all groups at once; those that equal the pivot are done
             sizes = np.bincount(group)
             several = sizes[group] > 1
@@ -140,10 +144,16 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             new = np.ones(batch.num_rows, bool)
             for first, _, grams in stretches(data, at, length):
                 rows = np.searchsorted(at, first, "right") - 1
+                order = np.lexsort((grams, rows))
+                rows, grams = rows[order], grams[order]
+                own = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(grams, prepend=np.uint64(0)) != 0))
+                times = np.diff(own, append=len(rows))
+                rows, grams = rows[own], grams[own]
                 begins = new[rows] & (np.diff(rows, prepend=-1) > 0)  # once a document
                 new[rows] = False
                 keys = batch.select(["id", "mark", "n_bytes"]).take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), *keys.columns, pa.array(begins)], ["gram", "id", "mark", "n_bytes", "begins"])
+                columns = [pa.array(grams.view(np.int64)), pa.array(times), *keys.columns, pa.array(begins)]
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "times", "id", "mark", "n_bytes", "begins"])
 
     def as_batch(held: dict[tuple[int, bytes], list[tuple]]) -> pa.RecordBatch:
         bounds = pa.array(np.cumsum([0, *map(len, held.values())]), pa.int32())
@@ -195,8 +205,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (marks, sizes, starts + a, starts + b - 1 + length)], ["mark", "n_bytes", "start", "end"])
 
-    grams = texts.where(F.col("n_bytes") >= length).select("id", "text", "mark", "n_bytes").mapInArrow(find_grams, "gram bigint, id bigint, mark bigint, n_bytes bigint, begins boolean")
-    several = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    shared_dir(texts.sparkSession)
+    grams = texts.where(F.col("n_bytes") >= length).select("id", "text", "mark", "n_bytes").mapInArrow(find_grams, "gram bigint, times bigint, id bigint, mark bigint, n_bytes bigint, begins boolean").checkpoint()
+    several = grams.groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1").select("gram").checkpoint()
     wanted = grams.join(several, "gram").groupBy("mark", "n_bytes").agg(
         F.min("id").alias("source"), F.greatest(F.count_if("begins"), F.lit(1)).alias("copies"), F.collect_set("gram").alias("grams")
     )
