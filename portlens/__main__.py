@@ -22,8 +22,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portlens.plans import analysis, audits, checks, lake_jobs, movements, profiles, reports, studies
-from portlens.streaming import daily_counts, monthly_load, port_profile, travellers
+from portlens.plans import analysis, audits, checks, lake_jobs, movements, places, profiles, reports, studies
+from portlens.streaming import daily_counts, dashboard, monthly_load, port_profile, travellers
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     f.__name__: f
@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         analysis.analysis_table,
         analysis.diversity_correlation,
         analysis.diversity_correlation_per_city,
+        analysis.correlation_confidence,
         analysis.analysis_features,
         analysis.unmatched_port_share,
         reports.busiest_ports,
@@ -79,6 +80,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         checks.cicid_violations,
         checks.assert_unique_cicid,
         movements.daily_port_movements,
+        movements.visitors_present_per_day,
         movements.stay_length_by_port,
         movements.approx_distinct_admissions_per_port,
         lake_jobs.build_travellers,
@@ -92,6 +94,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         lake_jobs.travellers_for_port_year,
         studies.difference_in_differences,
         studies.matched_city_comparison,
+        studies.diversity_regression,
+        places.nearest_port_of_entry,
+        places.misspelt_city_matches,
+        dashboard.daily_dashboard_refresh,
         daily_counts.stream_daily_port_counts,
         travellers.stream_travellers_to_lake,
         monthly_load.resume_monthly_load,

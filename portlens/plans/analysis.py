@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portlens.operators.bootstrap import correlation_intervals
+from portlens.operators.ranks import rank_correlation_matrix
 from portlens.operators.stats import correlation_matrix
 from portlens.plans import inputs
 from portlens.plans.profiles import profile_cities, profile_ports
@@ -24,6 +26,7 @@ from portlens.plans.sql import (
     with_ctes,
 )
 from portlens.schemas import FEATURES
+from portlens.session import shared_dir
 
 ANALYSIS_COLUMNS = ("port", "city", "state", *FEATURES)
 
@@ -88,6 +91,19 @@ def analysis_frame(spark: SparkSession, folder: str, per_city: bool = False) ->
     return link_profiles(inputs.airports(spark, folder), cities, profile_ports(inputs.travellers(spark, folder)))
 
 
+def correlation_confidence_of(analysis: DataFrame) -> DataFrame:
+    """Per pair of different features: Pearson's and the rank correlation, and a 95 % interval over redrawn cities."""
+    shared_dir(analysis.sparkSession)
+    rows = analysis.select("city", "state", *FEATURES).na.drop("any", subset=list(FEATURES)).checkpoint()
+    place = {c: k for k, c in enumerate(FEATURES)}
+    order = F.create_map(*[F.lit(v) for item in place.items() for v in item])
+    pearson = correlation_matrix(rows, FEATURES, value_name="pearson").where(order[F.col("feature_x")] < order[F.col("feature_y")])
+    spearman = rank_correlation_matrix(rows, FEATURES, value_name="spearman")
+    joined = pearson.join(spearman, ["feature_x", "feature_y"]).join(correlation_intervals(rows, FEATURES, ["city", "state"]), ["feature_x", "feature_y"], "left")
+    defined = lambda c: F.when(F.col("pearson").isNotNull(), F.col(c)).alias(c)
+    return joined.select("feature_x", "feature_y", "pearson", "spearman", defined("low"), defined("high"))
+
+
 def linked_port_share(port_profile: DataFrame, airports: DataFrame, cities: DataFrame) -> DataFrame:
     """One row: ports and travellers whose port reaches a city through the bridge."""
     a = airports.alias("a")
@@ -130,6 +146,11 @@ def diversity_correlation_per_city(spark: SparkSession, folder: str) -> DataFram
     return correlation_matrix(analysis_frame(spark, folder, per_city=True), FEATURES)
 
 
+def correlation_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the feature correlations can be trusted: rank correlation and a 95 % interval for each pair."""
+    return correlation_confidence_of(analysis_frame(spark, folder))
+
+
 def analysis_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each complete analysis row's features packed into one ordered vector."""
     return pack_features(analysis_frame(spark, folder))

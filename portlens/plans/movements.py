@@ -8,7 +8,7 @@ need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portlens.functions.columns import sas_date
@@ -59,6 +59,33 @@ def port_day_movements(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def state_presence(arrivals: DataFrame) -> DataFrame:
+    """Visitors staying per (state, calendar day), with and without a recorded departure.
+
+    A stay adds one on its arrival day and takes one away after its departure day;
+    running sums over these changes give every day's count. So a record costs two
+    rows however long the stay, and only the result has a row per day. The state is
+    the address's; records without one, or with the placeholder ``99``, are left
+    out. A departure before the arrival counts as not recorded. The last day is
+    the latest arrival day.
+    """
+    kept = arrivals.where(F.col("i94addr").isNotNull() & (F.col("i94addr") != "99") & F.col("arrdate").isNotNull())
+    records = unique_records(kept, ["i94addr", "arrdate", "depdate"])
+    left = F.coalesce(F.col("depdate") >= F.col("arrdate"), F.lit(False))
+    event = lambda day, present, open_: F.struct(day.alias("day"), present.alias("present"), open_.alias("no_departure"))
+    arrived = event(sas_date("arrdate"), left.cast("int"), (~left).cast("int"))
+    gone = event(F.when(left, F.date_add(sas_date("depdate"), 1)), F.lit(-1), F.lit(0))
+    events = records.select(F.col("i94addr").alias("state"), F.inline(F.array(arrived, gone))).where(F.col("day").isNotNull())
+    changes = events.groupBy("state", "day").agg(F.sum("present").alias("present"), F.sum("no_departure").alias("no_departure"))
+    last = kept.agg(F.max(sas_date("arrdate"))).scalar()
+    order = Window.partitionBy("state").orderBy("day")
+    counts = changes.select(
+        "state", F.col("day").alias("since"), F.least(F.date_sub(F.lead("day").over(order), 1), last).alias("until"),
+        F.sum("present").over(order).alias("present"), F.sum("no_departure").over(order).alias("no_departure"),
+    ).where((F.col("since") <= F.col("until")) & (F.col("present") + F.col("no_departure") > 0))
+    return counts.select("state", F.explode(F.sequence("since", "until")).alias("day"), "present", "no_departure")
+
+
 def port_stays(arrivals: DataFrame) -> DataFrame:
     """Completed stays of business records per port: count, exact lower median and mean days."""
     records = unique_records(arrivals.where(is_business()), ["i94port", "arrdate", "depdate"])
@@ -91,6 +118,11 @@ def daily_port_movements(spark: SparkSession, folder: str) -> DataFrame:
     return port_day_movements(read_arrivals(spark, folder))
 
 
+def visitors_present_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Admitted visitors staying in each state on each calendar day."""
+    return state_presence(read_arrivals(spark, folder))
+
+
 def stay_length_by_port(spark: SparkSession, folder: str) -> DataFrame:
     """Length of stay of business travellers per port: count, median and mean days."""
     return port_stays(read_arrivals(spark, folder))
@@ -116,6 +148,20 @@ SELECT port, day, CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(d) AS BIGINT) AS
 FROM e GROUP BY port, day
 """
 
+VISITORS_PRESENT_PER_DAY_SQL = """
+WITH r AS (
+    SELECT DISTINCT ON (source_file, cicid) i94addr AS state,
+           DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS arrived,
+           CASE WHEN depdate >= arrdate THEN DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) END AS gone
+    FROM arrivals WHERE i94addr IS NOT NULL AND i94addr <> '99'
+), d AS (
+    SELECT CAST(unnest(generate_series(min(arrived), max(arrived), INTERVAL 1 DAY)) AS DATE) AS day FROM r
+)
+SELECT state, day, count(*) FILTER (WHERE gone >= day) AS present, count(*) FILTER (WHERE gone IS NULL) AS no_departure
+FROM d JOIN r ON arrived <= day AND (gone >= day OR gone IS NULL)
+GROUP BY state, day
+"""
+
 STAY_LENGTH_BY_PORT_SQL = """
 WITH r AS (
     SELECT DISTINCT ON (source_file, cicid) source_file, cicid, i94port, arrdate, depdate

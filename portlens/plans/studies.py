@@ -15,6 +15,10 @@ city a port serves, beyond a plain correlation.
   cities (concentration at or below the median) are compared with those of
   concentrated ones. Strata are compared as groups, never city by city.
 
+* Regression: the logarithm of a city's business arrivals is explained by its
+  race concentration, the concentration of the travellers' origins, and the
+  city's size, age and foreign-born share, all at once.
+
 Every step is an aggregation over ports or cities, bounded by their number.
 """
 
@@ -23,11 +27,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from portlens.operators.regression import least_squares
 from portlens.operators.stats import herfindahl
 from portlens.plans import inputs
+from portlens.plans.profiles import count_origins
 from portlens.plans.sql import AIRPORTS_CTE, CITIES_CTE, TRAVELLERS_CTE, with_ctes
 
 _MEDIAN_ACCURACY = 1_000_000
+REGRESSION_TERMS = ("race_diversity", "origins_diversity", "residents_median_age", "log_population", "foreign_born_share")
+
 
 def city_summary(cities: DataFrame) -> DataFrame:
     """One row per (city, state): race concentration, total population and median age."""
@@ -121,9 +129,32 @@ def matched_comparison_of(travellers: DataFrame, airports: DataFrame, cities: Da
     )
 
 
+def city_observations(travellers: DataFrame, airports: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per city with business travellers: their number as a logarithm, and the terms that may explain it.
+
+    A city's travellers are those at any of its ports, each counted once.
+    """
+    counts = count_origins(travellers.where(F.col("port").isNotNull()))
+    origins = city_ports(airports, cities).join(counts, "port").groupBy("city", "state", "origin").agg(F.sum("count").alias("n"))
+    volumes = origins.groupBy("city", "state").agg(F.log(F.sum("n")).alias("log_travellers"), herfindahl("n").alias("origins_diversity"))
+    population = F.avg("total_population")
+    features = cities.groupBy("city", "state").agg(
+        herfindahl("count").alias("race_diversity"), F.avg("median_age").alias("residents_median_age"),
+        F.when(population > 0, F.log(population)).alias("log_population"), F.try_divide(F.avg("foreign_born"), population).alias("foreign_born_share"),
+    )
+    return volumes.join(features, ["city", "state"]).select("city", "state", "log_travellers", *REGRESSION_TERMS)
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def diversity_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Regression of a city's business travellers on its diversity, size, age and foreign-born share."""
+    rows = city_observations(inputs.travellers(spark, folder), inputs.airports(spark, folder), inputs.cities(spark, folder))
+    return least_squares(rows, "log_travellers", REGRESSION_TERMS, count="n_cities")
+
+
+
 def difference_in_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Difference in differences of log business arrivals, diverse vs concentrated ports, per pair of half-years."""
     return difference_in_differences_of(
@@ -203,3 +234,26 @@ SELECT population_band, age_band,
 FROM b GROUP BY population_band, age_band
 HAVING count(*) FILTER (WHERE diverse) > 0 AND count(*) FILTER (WHERE NOT diverse) > 0
 """
+
+# The observations of the regression, one row per city.
+CITY_OBSERVATIONS_SQL = with_ctes(TRAVELLERS_CTE, CITIES_CTE, AIRPORTS_CTE) + """
+, v AS (
+    SELECT c.city, c.state, t.origin, count(*) AS n
+    FROM (SELECT DISTINCT city, state FROM c) c JOIN t ON EXISTS (
+        SELECT 1 FROM a WHERE a.municipality = c.city AND a.region = c.state AND a.iata_code = t.port)
+    GROUP BY ALL
+), o AS (
+    SELECT city, state, ln(sum(n)) AS log_travellers, sum(CAST(n AS DOUBLE) * n) / pow(sum(n), 2) AS origins_diversity
+    FROM v GROUP BY ALL
+), f AS (
+    SELECT city, state,
+           CASE WHEN count("count") = count(*) AND sum("count") <> 0
+                THEN sum(CAST("count" AS DOUBLE) * "count") / pow(sum(CAST("count" AS DOUBLE)), 2) END AS race_diversity,
+           avg(median_age) AS residents_median_age,
+           CASE WHEN avg(total_population) > 0 THEN ln(avg(total_population)) END AS log_population,
+           CASE WHEN avg(total_population) <> 0 THEN avg(foreign_born) / avg(total_population) END AS foreign_born_share
+    FROM c GROUP BY ALL
+)
+SELECT city, state, log_travellers, race_diversity, origins_diversity, residents_median_age, log_population, foreign_born_share
+FROM o JOIN f USING (city, state)
+"""

@@ -68,6 +68,12 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{self._committed()[label][1]}")
 
+    def read_before(self, label: str) -> DataFrame:
+        """The snapshot that ``label`` replaced; empty if it was the first."""
+        commits = self._committed()
+        earlier = [name for name in commits if commits[name][0] < commits[label][0]]
+        return self.read(max(earlier, key=lambda name: commits[name][0])) if earlier else self.spark.createDataFrame([], self.schema)
+
     def commit(self, rows: DataFrame, label: str) -> DataFrame:
         """Write ``rows`` as a new snapshot and log it; returns the snapshot as read back."""
         folder = f"snapshot-{uuid.uuid4().hex}"

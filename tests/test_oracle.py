@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck
-from portlens.plans import analysis, audits, checks, lake_jobs, movements, profiles, reports, studies
+from portlens.plans import analysis, audits, checks, lake_jobs, movements, places, profiles, reports, studies
 from portlens.plans.sql import TRAVELLERS_CTE, with_ctes
+from portlens.streaming import dashboard
 
 CASES = [
     (profiles.origin_counts, profiles.ORIGIN_COUNTS_SQL),
@@ -60,6 +61,9 @@ CASES = [
     (checks.cicid_violations, checks.CICID_VIOLATIONS_SQL),
     (movements.daily_port_movements, movements.DAILY_PORT_MOVEMENTS_SQL),
     (movements.stay_length_by_port, movements.STAY_LENGTH_BY_PORT_SQL),
+    (movements.visitors_present_per_day, movements.VISITORS_PRESENT_PER_DAY_SQL),
+    (dashboard.daily_dashboard_refresh, dashboard.DASHBOARD_REFRESH_SQL),
+    (places.nearest_port_of_entry, places.NEAREST_PORT_OF_ENTRY_SQL),
     (lake_jobs.build_travellers, lake_jobs.BUILD_TRAVELLERS_SQL),
     (lake_jobs.build_cities, lake_jobs.BUILD_CITIES_SQL),
     (lake_jobs.build_airports, lake_jobs.BUILD_AIRPORTS_SQL),

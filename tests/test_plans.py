@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from portlens.plans import analysis, audits, checks, movements, profiles, reports, studies
+from portlens.plans import analysis, audits, checks, movements, places, profiles, reports, studies
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "AggregateInPandas")
 
@@ -81,10 +81,12 @@ READ_ONLY_JOBS = [
     checks.cardinality_difference,
     checks.cicid_violations,
     movements.daily_port_movements,
+    movements.visitors_present_per_day,
     movements.stay_length_by_port,
     movements.approx_distinct_admissions_per_port,
     studies.difference_in_differences,
     studies.matched_city_comparison,
+    places.misspelt_city_matches,
 ]
 
 
