@@ -137,7 +137,8 @@ def test_passages_cover_what_documents_share(docs, by_id):
 
 
 @pytest.mark.parametrize(("changes", "parts", "least"), [
-    (0, [(0, 45)], 1.0), (0, [(0, 30), (30, 60)], 0.97), (6, [], 0.97), (9, [], 0.97), (12, [], 0.9),
+    (0, [(0, 45)], 1.0), (0, [(0, 30), (30, 60)], 0.97), (6, [], 0.97), (9, [], 0.97), (12, [], 0.95),
+    (12, [(0, 45)], 0.95), (9, [(0, 30), (30, 60)], 0.95),
 ])
 def test_passages_changed_or_held_in_part_by_earlier_documents(spark, changes, parts, least):
     """Of 100 passages of 60 words, each in two documents, the later one is found; ``parts`` stand in documents before both."""
