@@ -175,18 +175,32 @@ def similar_documents(docs: DataFrame, percent: int = 80, run: int = 5, id_colum
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     parts = Parts(percent)
 
+    def keys_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Two hashes of each set."""
+        sums = np.zeros((2, len(bounds) - 1), np.uint64)
+        for k in range(2):
+            np.add.at(sums[k], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), mix(tokens + np.uint64(k)))
+        return sums
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             tokens, bounds = token_sets(batch.column(1), run)
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            sums = np.zeros((2, batch.num_rows), np.uint64)
-            for k in range(2):
-                np.add.at(sums[k], owner, mix(tokens + np.uint64(k)))
+            sums = keys_of(tokens, bounds)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(bounds)), *[pa.array(s.view(np.int64)) for s in sums]], ["id", "size", "key1", "key2"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[tuple, int] = {}
         for batch in small_batches(batches):
-            hashes, owners, spare = parts.hashes(*token_sets(batch.column(1), run))
+            tokens, bounds = token_sets(batch.column(1), run)
+            # Of equal sets that one task meets, those after a smaller id can go: the smallest of all stands for them.
+            new = np.ones(batch.num_rows, bool)
+            for i, (own, *key) in enumerate(zip(batch.column(0).to_pylist(), *keys_of(tokens, bounds).tolist(), strict=True)):
+                new[i] = own < least.get(tuple(key), own + 1)
+                if new[i]:
+                    least[tuple(key)] = own
+            sizes = np.diff(bounds)
+            batch, tokens, bounds = batch.filter(pa.array(new)), tokens[np.repeat(new, sizes)], np.concatenate([[0], np.cumsum(sizes[new])])
+            hashes, owners, spare = parts.hashes(tokens, bounds)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), pa.array(hashes.view(np.int64)), pa.array(spare)], ["id", "part", "spare"])
 
     signed = docs.mapInArrow(sign, "id bigint, size bigint, key1 bigint, key2 bigint").checkpoint()
