@@ -28,6 +28,8 @@ from portlens.session import shared_dir
 #: Sets in one group of the matrix, and tokens that one task compares at a time.
 GROUP_SETS = 32
 TASK_TOKENS = 2_000_000
+#: Part hashes that a task holds back to pack them.
+HELD_PARTS = 2_000_000
 
 
 def token_sets(texts: pa.Array, run: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,10 +62,10 @@ class Parts:
     def count(self, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Parts at a level, and how many of them two linked sets share at least.
 
-        That is the parts less the most tokens in which such sets differ. It is
+        That is the parts less the most tokens that only one of such sets has. It is
         more than the parts that a set of the level leaves empty, but for rare ones.
         """
-        differ = (self.edges[level + 1] - 1) * (100 - self.percent) // self.percent
+        differ = 2 * (self.edges[level + 1] - 1) * (100 - self.percent) // (100 + self.percent)
         shared = 4 + 3 * differ // 10
         return differ + shared, shared
 
@@ -174,6 +176,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, run: int = 5, id_colum
     shared_dir(spark)
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     parts = Parts(percent)
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def keys_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Two hashes of each set."""
@@ -190,6 +193,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, run: int = 5, id_colum
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least: dict[tuple, int] = {}
+        held: list[tuple] = []
         for batch in small_batches(batches):
             tokens, bounds = token_sets(batch.column(1), run)
             # Of equal sets that one task meets, those after a smaller id can go: the smallest of all stands for them.
@@ -201,17 +205,34 @@ def similar_documents(docs: DataFrame, percent: int = 80, run: int = 5, id_colum
             sizes = np.diff(bounds)
             batch, tokens, bounds = batch.filter(pa.array(new)), tokens[np.repeat(new, sizes)], np.concatenate([[0], np.cumsum(sizes[new])])
             hashes, owners, spare = parts.hashes(tokens, bounds)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), pa.array(hashes.view(np.int64)), pa.array(spare)], ["id", "part", "spare"])
+            held.append((hashes, batch.column(0).to_numpy()[owners], spare.astype(np.int32)))
+            if sum(len(h[0]) for h in held) > HELD_PARTS:
+                yield packed(held)
+                held = []
+        if held:
+            yield packed(held)
+
+    def packed(held: list[tuple]) -> pa.RecordBatch:
+        """A row per bucket with its parts: as arrays they take half the room of rows in the shuffle."""
+        hashes, ids, spare = (np.concatenate(h) for h in zip(*held, strict=True))
+        bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        kinds, starts = np.unique(bucket[order], return_index=True)
+        bounds = pa.array(np.append(starts, len(order)), pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(a[order])) for a in (hashes.view(np.int64), ids, spare)]
+        return pa.RecordBatch.from_arrays([pa.array(kinds), *lists], ["bucket", "parts", "ids", "spares"])
 
     signed = docs.mapInArrow(sign, "id bigint, size bigint, key1 bigint, key2 bigint").checkpoint()
     key = ["size", "key1", "key2"]
     # Equal sets: the document with the smallest id stands for all.
     first = signed.where("size > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min("id").alias("id")).checkpoint()
-    # Dealt by part once, for both the count and the join below: this is the largest shuffle.
-    shared = docs.where("id IS NOT NULL").mapInArrow(deal, "id bigint, part bigint, spare bigint").repartition("part")
-    several = shared.groupBy("part").agg(F.count("*").alias("n"), F.min("id").alias("v"), F.max("id").alias("last")).where("v < last")
+    # The largest shuffle. A part never leaves its bucket, so those that several sets hold are found without another.
+    dealt = docs.where("id IS NOT NULL").mapInArrow(deal, "bucket int, parts array<bigint>, ids array<bigint>, spares array<int>").repartition("bucket")
+    rows = dealt.select("bucket", F.inline(F.arrays_zip("parts", "ids", "spares"))).toDF("bucket", "part", "id", "spare")
+    holders = Window.partitionBy("bucket", "part")
+    shared = rows.withColumns({"n": F.count("*").over(holders), "v": F.min("id").over(holders), "last": F.max("id").over(holders)}).where("v < last")
     frequent_first = Window.partitionBy("id", F.col("spare") % 2).orderBy(F.desc("n"), "part")
-    rare = shared.join(several.select("part", "n"), "part").withColumn("place", F.row_number().over(frequent_first)).where("place > spare DIV 2").select("id", "part").repartition("part")
+    rare = shared.withColumn("place", F.row_number().over(frequent_first)).where("place > spare DIV 2").select("id", "part").repartition("part")
     hubs = rare.groupBy("part").agg(F.min("id").alias("v"), F.max("id").alias("last")).where("v < last")
     clusters = components(rare.join(hubs, "part").select(F.col("id").alias("u"), "v"))
     labels = components(link_clusters(docs, clusters.join(first.select("id", "size"), "id"), percent, run))
