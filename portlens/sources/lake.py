@@ -20,9 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from portlens.schemas import (
     AIRPORTS_SCHEMA,
@@ -31,6 +32,7 @@ from portlens.schemas import (
     TRAVELLERS_PARTITIONS,
     TRAVELLERS_SCHEMA,
 )
+from portlens.session import shared_dir
 
 APPEND = "append"
 RERUN = "rerun"
@@ -85,9 +87,32 @@ def write_table(df: DataFrame, path: str, mode: str = APPEND) -> None:
     write_partitioned(df.withColumn(LOAD_COLUMN, F.lit("sheet")), path, [LOAD_COLUMN], mode)
 
 
+def vanished_partitions(rows: DataFrame, path: str, load: str) -> DataFrame | None:
+    """An empty row for each partition that ``load`` wrote before and that ``rows`` no longer have."""
+    spark = rows.sparkSession
+    shared_dir(spark)
+    try:
+        table = spark.read.schema(StructType([*TRAVELLERS_SCHEMA, StructField(LOAD_COLUMN, StringType())])).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return None
+    before = table.where(F.col(LOAD_COLUMN) == load).select(*TRAVELLERS_PARTITIONS).distinct()
+    now = rows.select(*TRAVELLERS_PARTITIONS).distinct()
+    same = [before[c].eqNullSafe(now[c]) for c in TRAVELLERS_PARTITIONS]
+    gone = before.join(now, same, "left_anti").checkpoint()  # kept, since the table is about to be written
+    return gone.select(*[F.col(f.name) if f.name in TRAVELLERS_PARTITIONS else F.lit(None).cast(f.dataType).alias(f.name) for f in TRAVELLERS_SCHEMA])
+
+
 def write_travellers(df: DataFrame, path: str, load: str, mode: str = APPEND) -> None:
-    """Write the traveller rows of one load, partitioned by port, year and load."""
-    rows = df.select(*TRAVELLERS_COLUMNS).withColumn(LOAD_COLUMN, F.lit(load))
+    """Write the traveller rows of one load, partitioned by port, year and load.
+
+    In ``rerun`` mode, a partition that the load wrote before and no longer has is
+    replaced by one row without an age, which no traveller lacks and readers skip.
+    """
+    rows = df.select(*TRAVELLERS_COLUMNS)
+    gone = vanished_partitions(rows, path, load) if mode == RERUN else None
+    rows = (rows.unionByName(gone) if gone is not None else rows).withColumn(LOAD_COLUMN, F.lit(load))
     write_partitioned(rows, path, (*TRAVELLERS_PARTITIONS, LOAD_COLUMN), mode)
 
 
@@ -98,7 +123,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def read_travellers(spark: SparkSession, path: str) -> DataFrame:
     """The travellers table, typed as declared; filters on port and year prune folders."""
-    return read_partitioned(spark, path, TRAVELLERS_SCHEMA)
+    return read_partitioned(spark, path, TRAVELLERS_SCHEMA).where("age IS NOT NULL")
 
 
 def read_cities(spark: SparkSession, path: str) -> DataFrame:

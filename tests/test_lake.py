@@ -74,3 +74,18 @@ def test_missing_month_fails(spark, data_root):
         monthly_ingest(without_march, 2016)
     with pytest.raises(MissingDeliveryError):
         monthly_ingest(arrivals, 2015)
+
+
+def test_rerun_leaves_nothing_of_partitions_that_are_gone(spark, scratch_dir):
+    from portlens.sources.lake import RERUN, read_travellers, write_travellers
+
+    path = f"{scratch_dir}/travellers"
+    row = lambda port, year: (1, year, 5, port, 209, 40, None)
+    table = lambda *keys: spark.createDataFrame([tuple(dict(zip(("cicid", "year", "month", "port", "origin", "age", "gender"), row(*k)))[f] for f in TRAVELLERS_SCHEMA.names) for k in keys], TRAVELLERS_SCHEMA)
+    kept = lambda: sorted((str(r.port), r.year) for r in read_travellers(spark, path).collect())
+    write_travellers(table(("NYC", 2016), ("LAX", 2016), (None, 2016), ("NYC", 2015)), path, "may", RERUN)
+    write_travellers(table(("LAX", 2016)), path, "june", RERUN)
+    write_travellers(table(("NYC", 2016)), path, "may", RERUN)
+    assert kept() == [("LAX", 2016), ("NYC", 2016)]
+    write_travellers(table(("NYC", 2016), ("LAX", 2016)), path, "may", RERUN)
+    assert kept() == [("LAX", 2016), ("LAX", 2016), ("NYC", 2016)]
