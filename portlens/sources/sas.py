@@ -50,7 +50,7 @@ def _typed(chunk: pd.DataFrame, schema: StructType, source: str) -> pd.DataFrame
     out = {}
     for field in schema.fields:
         if field.name == "source_file":
-            out[field.name] = pd.Series([source] * len(chunk), dtype=object)
+            out[field.name] = pd.Series([source] * len(chunk), chunk.index, dtype=object)
             continue
         values = chunk[lower[field.name.lower()]]
         if isinstance(field.dataType, StringType):
@@ -80,7 +80,7 @@ def decode_sas_files(
     paths: Sequence[str],
     schema: StructType,
     encoding: str = "ISO-8859-1",
-    chunk_rows: int = 50_000,
+    chunk_rows: int = 10_000,
 ) -> DataFrame:
     """Decode SAS files into a typed DataFrame: one partition (task) per file.
 
