@@ -158,6 +158,23 @@ def test_passages_changed_or_held_in_part_by_earlier_documents(spark, changes, p
     assert all(r.source_id == r.doc_id - 1 and 40 <= r.start_word and r.end_word <= 100 for r in found.values())
 
 
+def test_documents_linked_to_one_source_are_aligned_in_many_tasks(spark):
+    draw = random.Random(12)
+    some = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    passage = some(60)
+    docs = spark.createDataFrame([(i, " ".join(some(20) + passage + some(20))) for i in range(60)], "doc_id long, text string")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = passages.shared_passages(docs).where("source_id = 0").select("doc_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert {r.doc_id for r in rows} == set(range(1, 60))
+    assert max(Counter(r.task for r in rows).values()) < 30
+
+
 def test_scores_equal_a_plain_model(docs, by_id):
     got = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 5 != 1).collect()}
     tokens = {i: [*words_of(t), None] for i, t in by_id.items()}
