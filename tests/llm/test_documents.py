@@ -158,6 +158,22 @@ def test_passages_changed_or_held_in_part_by_earlier_documents(spark, changes, p
     assert all(r.source_id == r.doc_id - 1 and 40 <= r.start_word and r.end_word <= 100 for r in found.values())
 
 
+def test_passages_whose_every_part_stands_in_nearer_documents(spark):
+    """Parts of under 50 words stand in documents before and between the two that share the whole passage."""
+    draw = random.Random(13)
+    some = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    rows, pairs = [], set()
+    for _ in range(20):
+        passage = some(60)
+        parts = [passage[a:b] for a, b in ((0, 18), (12, 33), (27, 48), (42, 60))]
+        for own in [*parts, passage, *parts, passage]:
+            rows.append((len(rows), " ".join(some(70) + own + some(70))))
+        pairs.add((len(rows) - 1, len(rows) - 6))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == pairs
+    assert all(r.start_word <= 70 and r.end_word >= 130 for r in found)
+
+
 def test_documents_linked_to_one_source_are_aligned_in_many_tasks(spark):
     draw = random.Random(12)
     some = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
