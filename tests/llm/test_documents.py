@@ -174,6 +174,18 @@ def test_passages_whose_every_part_stands_in_nearer_documents(spark):
     assert all(r.start_word <= 70 and r.end_word >= 130 for r in found)
 
 
+def test_holders_of_a_seed_are_compared_only_where_enough_runs_agree(spark):
+    """A word that one text repeats 40 times and another 5 times is not 35 runs in common."""
+    filler = iter(range(1000, 9000))
+    some = lambda n: [next(filler) for _ in range(n)]
+    passage = some(26)
+    texts = [some(30) + [7] * 5 + some(30), some(10) + [7] * 40 + passage, passage[::-1] + [7] * 40 + passage]
+    words = spark.createDataFrame(list(enumerate(texts)), "id long, words array<smallint>")
+    holders = spark.createDataFrame([(1, i, t.index(7), i, i > 0) for i, t in enumerate(texts)], "seed long, id long, at int, place int, open boolean")
+    pairs = passages.link_other_holders(holders, words, 50, 0.8).collect()
+    assert {(r.id, r.source) for r in pairs} == {(2, 1)}
+
+
 def test_documents_linked_to_one_source_are_aligned_in_many_tasks(spark):
     draw = random.Random(12)
     some = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
